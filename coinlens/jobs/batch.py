@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import tables
 from ..plans import history as hist
 from ..plans import market
-from .common import publish
+from ..plans.refresh import refresh_reports
+from .common import publish, store_for
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -117,3 +118,9 @@ def history_latest_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_median_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.approx_median_price(*_inputs(spark, tables_dir))
+
+
+def refresh_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the five reports together; one row per collection."""
+    h, c = _inputs(spark, tables_dir)
+    return refresh_reports(spark, h, c, store_for(spark, tables_dir))
