@@ -1,18 +1,22 @@
-"""Each batch report equals its reference SQL on the sample and odd tables."""
+"""Each job with reference SQL equals it on the sample and odd tables."""
 
 import pytest
 
-from coinlens.jobs import batch
+from coinlens.jobs import batch, ingest, live, snapshots
 from coinlens.plans.reference_sql import available, reference_sql
 from support import assert_same
 
-JOBS = {name: getattr(batch, f"{name}_job") for name in available()
-        if hasattr(batch, f"{name}_job")}
 
+def _job(name):
+    for module in (batch, ingest, live, snapshots):
+        if hasattr(module, f"{name}_job"):
+            return getattr(module, f"{name}_job")
+    raise LookupError(name)
 
-@pytest.mark.parametrize("report", sorted(JOBS))
+
+@pytest.mark.parametrize("report", available())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, data_root, report, folder):
+def test_job_matches_reference_sql(spark, data_root, report, folder):
     tables_dir = f"{data_root}/{folder}"
-    df = JOBS[report](spark, tables_dir)
+    df = _job(report)(spark, tables_dir)
     assert_same(df, tables_dir, reference_sql(report))
