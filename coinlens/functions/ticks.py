@@ -17,12 +17,15 @@ def is_json_object(text: Column) -> Column:
 
 def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per message: ``keep`` columns, event_time and the five tick
-    fields. A value that is not a valid JSON object gives NULL in all six;
-    missing fields and JSON nulls give NULL; unknown fields are ignored."""
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, schemas.TICK_JSON)
-    valid = is_json_object(text)
-    fields = [F.when(valid, parsed[f]).alias(f) for f in schemas.TICK_JSON.fieldNames()]
-    decoded = messages.select(*keep, *fields)
-    return decoded.select(*keep, parse_event_time("timestamp").alias("event_time"),
-                          "id", "name", "current_price", "circulating_supply", "total_volume")
+    fields. Missing fields and JSON nulls give NULL, unknown fields are
+    ignored, and a value that is not a valid JSON object gives NULL in all
+    six (``from_json`` returns no fields for a malformed record).
+
+    The JSON is parsed once into a struct column; the field projection sits
+    in a separate projection that Spark keeps apart because the parse is not
+    cheap enough to repeat per field."""
+    parsed = messages.select(*keep, F.from_json(F.col("value").cast("string"),
+                                                schemas.TICK_JSON).alias("_tick"))
+    return parsed.select(*keep, parse_event_time(F.col("_tick.timestamp")).alias("event_time"),
+                         *[F.col(f"_tick.{f}").alias(f) for f in
+                           ("id", "name", "current_price", "circulating_supply", "total_volume")])

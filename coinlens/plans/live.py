@@ -61,15 +61,18 @@ def late_tick_report(messages: DataFrame, delay_seconds: int = 60,
     ticks = decode_ticks(received, keep=("partition", "offset", "_received"))
     ticks = (ticks.where(F.col("event_time").isNotNull())
              .withColumn("_bucket", F.floor(F.unix_micros("_received") / (bucket_seconds * 10**6))))
-    per_bucket = ticks.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
+    # One shuffle by bucket feeds both the bucket maxima and the in-bucket
+    # window; the identical exchange is reused, so the topic is decoded once.
+    by_bucket = ticks.repartition("_bucket")
+    per_bucket = by_bucket.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier_buckets)
                               .alias("_prior_max"))
     earlier_rows = (Window.partitionBy("_bucket").orderBy("_received", "partition", "offset")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    with_max = (ticks.join(prior, "_bucket")
-                .withColumn("_m", F.greatest(F.col("_prior_max"),
-                                             F.max("event_time").over(earlier_rows))))
+    with_max = (by_bucket.withColumn("_in_bucket_max", F.max("event_time").over(earlier_rows))
+                .join(prior, "_bucket")
+                .withColumn("_m", F.greatest(F.col("_prior_max"), F.col("_in_bucket_max"))))
     late = with_max.where(F.col("event_time") <
                           F.col("_m") - F.make_dt_interval(secs=F.lit(delay_seconds)))
     return late.select("partition", "offset", "id", "event_time",
