@@ -134,3 +134,13 @@ def test_live_vs_baseline_matches_slug_to_name(spark, ticks, inputs):
                   for r in got.collect()) == [
         ("alpha", 9.0, 10.0, -10.0, 990.0), ("alpha", 12.0, 10.0, 20.0, 1200.0),
         ("alpha", 15.0, 10.0, 50.0, 1350.0), ("gamma", 0.0, 1.0, -100.0, None)]
+
+
+def test_refresh_reports_publishes_each_report(spark, inputs, tmp_path):
+    from coinlens.plans.refresh import refresh_reports
+    from coinlens.sources.store import ResultStore
+    store = ResultStore(str(tmp_path / "store"))
+    counts = {r.collection: r.rows for r in
+              refresh_reports(spark, *inputs, store, START, END, n=2, year=2020).collect()}
+    assert counts == {"average_prices": 6, "top_coins_trends": 4, "market_cap_share": 9,
+                      "coin_race": 6, "monthly_volume_for_year": 2}

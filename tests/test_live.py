@@ -92,6 +92,13 @@ def test_swings_restart_keeps_closed_windows_of_run_one(spark, data_root, folder
         .where(F.col("window_end") <= F.lit(w1))
     emitted_one = result.where(F.col("window_end") <= F.lit(w1))
     assert spark_rows(emitted_one) == spark_rows(run_one)
+    # Windows still open after run one take every tick of both runs.
+    _, second, _ = live.split_runs(msgs, None)
+    w2 = max(w1, decode_ticks(second).agg(F.max("event_time")).first()[0] - dt.timedelta(minutes=1))
+    run_two = plans.price_swings(decode_ticks(msgs, keep=()), watermark=None) \
+        .where((F.col("window_end") > F.lit(w1)) & (F.col("window_end") <= F.lit(w2)))
+    emitted_two = result.where(F.col("window_end") > F.lit(w1))
+    assert spark_rows(emitted_two) == spark_rows(run_two)
     assert dropped >= 0
 
 
