@@ -52,18 +52,19 @@ def daily_market_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cap_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-N cap trends, published to ``top_coins_trends``."""
     return publish(spark, tables_dir, market.cap_trends(*_inputs(spark, tables_dir)),
-                   "top_coins_trends")
+                   "top_coins_trends", ["date", "name"])
 
 
 def market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily market share, published to ``market_cap_share``."""
     return publish(spark, tables_dir, market.market_share(*_inputs(spark, tables_dir)),
-                   "market_cap_share")
+                   "market_cap_share", ["date", "label"])
 
 
 def rank_race_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank race of the start day's top N, published to ``coin_race``."""
-    return publish(spark, tables_dir, market.rank_race(*_inputs(spark, tables_dir)), "coin_race")
+    return publish(spark, tables_dir, market.rank_race(*_inputs(spark, tables_dir)), "coin_race",
+                   ["date", "rank", "name"])
 
 
 def market_cap_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def price_chart_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def volume_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly volume of the default year, published to ``monthly_volume_for_year``."""
     return publish(spark, tables_dir, hist.volume_by_month(*_inputs(spark, tables_dir)),
-                   "monthly_volume_for_year")
+                   "monthly_volume_for_year", ["month"])
 
 
 def volume_by_year_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,17 @@ def store_for(spark: SparkSession, tables_dir: str) -> ResultStore:
     return ResultStore(f"{work_root(spark).rstrip('/')}/store-{digest}", "parquet")
 
 
-def publish(spark: SparkSession, tables_dir: str, df: DataFrame, collection: str) -> DataFrame:
-    """Replace ``collection`` with ``df`` and return the stored rows."""
+def publish(spark: SparkSession, tables_dir: str, df: DataFrame, collection: str,
+            order: list[str] | None = None) -> DataFrame:
+    """Replace ``collection`` with ``df`` and return the stored rows, sorted
+    by ``order`` when given. The sort is the last step and runs on the
+    report's own (budget-sized) rows only."""
     store = store_for(spark, tables_dir)
     collection_overwrite(df, store, collection)
-    return collection_scan(spark, store, collection, df.schema)
+    stored = collection_scan(spark, store, collection, df.schema)
+    return sort_result(stored, order) if order else stored
+
+
+def sort_result(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending sort of a final result by its report keys."""
+    return df.orderBy(*keys)
