@@ -69,3 +69,21 @@ def rank_within(df: DataFrame, partition: str, value: str, name: str = "rank") -
     share a rank and leave a gap."""
     w = Window.partitionBy(partition).orderBy(F.col(value).desc())
     return df.withColumn(name, F.rank().over(w))
+
+
+def rank_by_value_counts(df: DataFrame, partition: str, value: str,
+                         name: str = "rank") -> DataFrame:
+    """The same rank as ``rank_within``, for partitions that may be large.
+
+    Rows are counted per distinct (partition, value) first; the window runs
+    over those counts only (a running sum of the counts of larger values),
+    and the ranks are joined back on (partition, value), a join that spreads
+    one busy partition over many tasks by value."""
+    counts = df.groupBy(partition, value).agg(F.count(F.lit(1)).alias("_n"))
+    larger = (Window.partitionBy(partition).orderBy(F.col(value).desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.select(F.col(partition).alias("_p"), F.col(value).alias("_v"),
+                          (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1)
+                          .cast("int").alias(name))
+    joined = df.join(ranks, (df[partition] == ranks["_p"]) & df[value].eqNullSafe(ranks["_v"]))
+    return joined.drop("_p", "_v")

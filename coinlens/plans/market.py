@@ -16,7 +16,8 @@ from ..functions.columns import (eligible_name, market_cap, series_stride, share
                                  zero_if_null)
 from ..operators.filters import as_date, filter_date_range, filter_on_date, label_top_or_others
 from ..operators.joins import join_sampled_dates, join_top_flag, join_top_members
-from ..operators.series import downsample_per_series, rank_within, sample_shared_dates
+from ..operators.series import (downsample_per_series, rank_by_value_counts, rank_within,
+                                sample_shared_dates)
 from ..operators.topk import top_by_total, top_on_date, validate_count
 
 # Default report range: the full span of the historical data set.
@@ -104,9 +105,11 @@ def daily_cap_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
 
 def daily_market_rank(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
                       end=DEFAULT_END) -> DataFrame:
-    """Rank every base row by mc within its date (ties share, gaps follow)."""
+    """Rank every base row by mc within its date (ties share, gaps follow).
+    A day holds every listed coin, so ranks come from per-value counts
+    instead of one window over the day's rows."""
     base = zero_filled_base(history, coins, start, end)
-    return rank_within(base, "date", "mc").select("date", "coin_id", "name", "mc", "rank")
+    return rank_by_value_counts(base, "date", "mc").select("date", "coin_id", "name", "mc", "rank")
 
 
 def cap_trends(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
