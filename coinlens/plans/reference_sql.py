@@ -1,6 +1,7 @@
-"""Reference SQL of the reports, one file per report beside this module.
+"""Reference SQL of the queries, one ``<query>.sql`` file beside the code
+that computes the query (mostly in this package).
 
-Each file states a report's result at its default parameters over tables
+Each file states a query's result at its default parameters over tables
 registered under their own names; the test suite runs it in DuckDB and
 compares it with the Spark result.
 """
@@ -9,12 +10,16 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).resolve().parent.parent
 
 
-def reference_sql(report: str) -> str:
-    return (_HERE / f"{report}.sql").read_text()
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in sorted(_PACKAGE.glob("*/*.sql"))}
+
+
+def reference_sql(query: str) -> str:
+    return _files()[query].read_text()
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_files())
