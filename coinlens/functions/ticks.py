@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import schemas
 from .columns import parse_event_time
 
-TEXT_FIELDS = ("timestamp", "id", "name")
-NUMBER_FIELDS = ("current_price", "circulating_supply", "total_volume")
-
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object (``json_object_keys`` is
@@ -21,15 +19,13 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     """One row per message: ``keep`` columns, event_time and the five tick
     fields. Missing fields and JSON nulls give NULL, unknown fields are
     ignored, text comes back with JSON escapes resolved, and a value that is
-    not a valid JSON object gives NULL in all six.
-
-    ``json_tuple`` reads the six fields in one streaming pass over the text.
-    It is a generator, so the optimizer cannot push later filters below it
-    and re-parse the JSON once per referenced field."""
-    fields = (*TEXT_FIELDS, *NUMBER_FIELDS)
-    raw = messages.select(*keep, F.json_tuple(F.col("value").cast("string"), *fields)
-                          .alias(*[f"_{f}" for f in fields]))
-    return raw.select(
-        *keep, parse_event_time(F.col("_timestamp")).alias("event_time"),
-        F.col("_id").alias("id"), F.col("_name").alias("name"),
-        *[F.col(f"_{f}").try_cast("double").alias(f) for f in NUMBER_FIELDS])
+    not a valid JSON object gives NULL in all six (``from_json`` returns no
+    fields for a malformed record).
+
+    The parsed struct is unpacked by a generator (``inline`` of a
+    one-element array). The optimizer cannot push later filters below a
+    generator, so it never re-parses the JSON once per referenced field."""
+    parsed = F.from_json(F.col("value").cast("string"), schemas.TICK_JSON)
+    raw = messages.select(*keep, F.inline(F.array(parsed)))
+    return raw.select(*keep, parse_event_time(F.col("timestamp")).alias("event_time"),
+                      "id", "name", "current_price", "circulating_supply", "total_volume")
