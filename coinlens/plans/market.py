@@ -97,7 +97,9 @@ def daily_cap_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
     the per-coin rows instead of shuffling coins by date."""
     base = zero_filled_base(history, coins, start, end)
     per_coin = base.groupBy("date", "coin_id", "name").agg(F.sum("mc").alias("mc"))
-    totals = base.groupBy("date").agg(F.sum("mc").alias("_day_total"))
+    # Day totals come from the per-coin sums, so the history is read and
+    # shuffled once; both branches reuse that exchange.
+    totals = per_coin.groupBy("date").agg(F.sum("mc").alias("_day_total"))
     return (per_coin.join(F.broadcast(totals), "date")
             .select("date", "coin_id", "name", "mc",
                     share_pct("mc", "_day_total").alias("share_pct")))
@@ -136,17 +138,22 @@ def market_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=
     """Daily share of the top N coins and of ``Others``, zero-filled over every
     (date, label) and downsampled to a shared set of dates.
 
-    Plan: one partial aggregate to (date, label); everything after works on
-    at most days x (N + 1) rows, with no cross join: the label set rides along
-    as an array and is exploded per kept date."""
+    Plan: partial aggregates to (date, coin) and then (date, label);
+    everything after works on at most days x (N + 1) rows, with no cross
+    join: the label set rides along as an array and is exploded per kept
+    date."""
     n = validate_count(n, 0)
     base = zero_filled_base(history, coins, start, end)
+    # One aggregate per (date, coin) feeds both the top-N totals and the
+    # labelled daily sums; the two branches reuse its exchange, so the
+    # history is read once.
+    per_coin = base.groupBy("date", "coin_id", "name").agg(F.sum("mc").alias("mc"))
     if n > 0:
-        top = top_by_total(base.groupBy("coin_id", "name").agg(F.sum("mc").alias("mc_summed")),
+        top = top_by_total(per_coin.groupBy("coin_id", "name").agg(F.sum("mc").alias("mc_summed")),
                            n, position=None)
-        flagged = join_top_flag(base, top)
+        flagged = join_top_flag(per_coin, top)
     else:
-        flagged = base.withColumn("is_top", F.lit(False))
+        flagged = per_coin.withColumn("is_top", F.lit(False))
     labelled = flagged.withColumn("label", label_top_or_others(F.col("is_top"), F.col("name"),
                                                                OTHERS))
     per_label = labelled.groupBy("date", "label").agg(F.sum("mc").alias("label_mc"))
