@@ -21,7 +21,9 @@ from ..sources.store import ResultStore, collection_overwrite, collection_scan
 from ..sources.topic import file_topic_source
 from ..streaming import live as streams
 from ..streaming.refresh import publish_baseline_version, start_refreshing_comparison
-from ..streaming.runner import rows_dropped_by_watermark, run_until_caught_up, stage_messages
+from ..streaming.runner import (AVAILABLE_NOW, rows_dropped_by_watermark, run_until_caught_up,
+                                stage_messages, wait)
+from ..streaming.service import start_live_vs_baseline, start_price_swings
 from .common import publish, store_for
 
 
@@ -90,9 +92,11 @@ def _stream_to_collection(spark: SparkSession, stream: DataFrame, collection: st
 
 def price_swings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding five-minute swings of the tick stream, appended to ``price_change``."""
-    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir))
-    return _stream_to_collection(spark, streams.price_swings(ticks), "price_change",
-                                 schemas.PRICE_CHANGE, "price-swings")
+    run = run_folder(spark, "price-swings")
+    store = ResultStore(f"{run}/store")
+    wait(start_price_swings(tables.stream_messages(spark, tables_dir), store,
+                            f"{run}/checkpoint", AVAILABLE_NOW))
+    return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE)
 
 
 def top_swings_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +135,8 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
     dropped = 0
     for part in (first, second):
         stage_messages(spark, part, topic)
-        ticks = streams.stream_ticks(file_topic_source(spark, topic))
-        query = run_until_caught_up(streams.price_swings(ticks), store, "price_change", checkpoint)
+        query = wait(start_price_swings(file_topic_source(spark, topic), store, checkpoint,
+                                        AVAILABLE_NOW))
         dropped += rows_dropped_by_watermark(query)
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE), dropped
 
@@ -145,10 +149,11 @@ def price_swings_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_vs_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks against the stored baseline, appended to ``stream_historical_join``."""
     baseline = stored_baseline(spark, tables_dir)
-    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir))
-    return _stream_to_collection(spark, streams.live_vs_baseline(ticks, baseline),
-                                 "stream_historical_join", schemas.LIVE_VS_BASELINE,
-                                 "live-vs-baseline")
+    run = run_folder(spark, "live-vs-baseline")
+    store = ResultStore(f"{run}/store")
+    wait(start_live_vs_baseline(tables.stream_messages(spark, tables_dir), baseline, store,
+                                f"{run}/checkpoint", AVAILABLE_NOW))
+    return collection_scan(spark, store, "stream_historical_join", schemas.LIVE_VS_BASELINE)
 
 
 def live_vs_baseline_in_two_runs(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
@@ -160,9 +165,8 @@ def live_vs_baseline_in_two_runs(spark: SparkSession, messages: DataFrame, basel
     first, second, _ = split_runs(messages, cut)
     for part in (first, second):
         stage_messages(spark, part, topic)
-        ticks = streams.stream_ticks(file_topic_source(spark, topic))
-        run_until_caught_up(streams.live_vs_baseline(ticks, baseline), store,
-                            "stream_historical_join", checkpoint)
+        wait(start_live_vs_baseline(file_topic_source(spark, topic), baseline, store, checkpoint,
+                                    AVAILABLE_NOW))
     return collection_scan(spark, store, "stream_historical_join", schemas.LIVE_VS_BASELINE)
 
 

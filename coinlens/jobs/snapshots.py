@@ -10,8 +10,8 @@ from ..config import run_folder
 from ..sources.snapshots import snapshot_rejects, snapshot_to_ticks
 from ..sources.store import ResultStore, collection_scan
 from ..sources.topic import file_topic_source, topic_publish
-from ..streaming import live as streams
-from ..streaming.runner import run_until_caught_up
+from ..streaming.runner import AVAILABLE_NOW, wait
+from ..streaming.service import start_price_swings
 
 
 def _snapshots(spark, tables_dir):
@@ -40,7 +40,7 @@ def snapshots_to_price_swings_job(spark: SparkSession, tables_dir: str) -> DataF
     run = run_folder(spark, "snapshot-swings")
     topic = f"{run}/topic"
     topic_publish(snapshot_to_ticks(_snapshots(spark, tables_dir)), topic)
-    ticks = streams.stream_ticks(file_topic_source(spark, topic))
     store = ResultStore(f"{run}/store")
-    run_until_caught_up(streams.price_swings(ticks), store, "price_change", f"{run}/checkpoint")
+    wait(start_price_swings(file_topic_source(spark, topic), store, f"{run}/checkpoint",
+                            AVAILABLE_NOW))
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE)
