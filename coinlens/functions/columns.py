@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # matched case-insensitively anywhere in the name.
 EXCLUDED_FRAGMENT = "innovative"
 
+_MICROS_PER_DAY = 86_400_000_000
+
 # ISO-8601 date and time with a UTC offset or Z; the fraction is optional.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
@@ -91,10 +93,21 @@ def parse_event_time(text: Column | str) -> Column:
 
 
 def iso_utc_text(ts: Column | str) -> Column:
-    """A timestamp as ISO-8601 UTC text with microseconds and +00:00,
-    whatever the session time zone."""
-    utc = F.to_utc_timestamp(_col(ts), F.current_timezone())
-    return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    """A timestamp as ISO-8601 UTC text with microseconds and +00:00.
+
+    The UTC fields are computed from epoch microseconds, so the text is the
+    same under any session time zone (shifting the instant into the session
+    zone would be ambiguous in the hour a daylight-saving change repeats)."""
+    micros = F.unix_micros(_col(ts))
+    day = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    of_day = micros - day * F.lit(_MICROS_PER_DAY)
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06d+00:00",
+        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+        F.floor(of_day / 3_600_000_000).cast("int"),
+        F.floor(of_day % 3_600_000_000 / 60_000_000).cast("int"),
+        F.floor(of_day % 60_000_000 / 1_000_000).cast("int"),
+        (of_day % 1_000_000).cast("int"))
 
 
 def stamp_run_time(df: DataFrame, at: dt.datetime | None = None,
