@@ -71,8 +71,14 @@ def build_named_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_named_history_by_year(history: DataFrame, coins: DataFrame, path: str) -> None:
     """Store the named history partitioned by year; a rerun replaces every
-    partition, including years that no longer occur."""
-    parquet_sink(ingest.named_history_with_year(history, coins), path, partition_by=["year"])
+    partition, including years that no longer occur.
+
+    Rows are sorted by (year, date) inside each task, without a shuffle: a
+    task then writes its years one file at a time, and each file's date
+    statistics are tight, so a date-range read also skips row groups inside
+    the years it keeps."""
+    named = ingest.named_history_with_year(history, coins).sortWithinPartitions("year", "date")
+    parquet_sink(named, path, partition_by=["year"])
 
 
 def read_named_history(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
