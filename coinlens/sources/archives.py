@@ -56,23 +56,52 @@ def member_kind(name: str) -> str | None:
     return MEMBER_KINDS.get(parts[-1])
 
 
-def parse_member(text: str) -> tuple[list[str], list[dict]]:
-    """Header and header-keyed records of one CSV member; empty fields are
-    None and blank lines are not records."""
-    rows = csv.reader(io.StringIO(text, newline=""))
+# Rows per Arrow batch handed back to Spark, so that a large member is
+# streamed through the task instead of held in memory whole.
+BATCH_ROWS = 20_000
+
+
+def _records(lines) -> tuple[list[str], object]:
+    """Header and an iterator of header-keyed records; empty fields are None
+    and blank lines are not records."""
+    rows = csv.reader(lines)
     header = next(rows, [])
-    records = []
-    for row in rows:
-        if not row:
-            continue
-        records.append({h: (row[i] if i < len(row) and row[i] != "" else None)
-                        for i, h in enumerate(header)})
-    return header, records
+
+    def records():
+        for row in rows:
+            if row:
+                yield {h: (row[i] if i < len(row) and row[i] != "" else None)
+                       for i, h in enumerate(header)}
+    return header, records()
+
+
+def parse_member(text: str) -> tuple[list[str], list[dict]]:
+    """Header and header-keyed records of one CSV member text."""
+    header, records = _records(io.StringIO(text, newline=""))
+    return header, list(records)
+
+
+def _member_rows(path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo, kind: str):
+    """One row per record of a member, then its summary row (header, size and
+    record count). The member is decompressed and parsed as a stream, after
+    a first decompressing pass that checks its CRC, so a damaged member
+    raises before any of its rows is emitted."""
+    with archive.open(info) as raw:
+        while raw.read(1 << 20):
+            pass
+    with archive.open(info) as raw:
+        lines = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+        header, records = _records(lines)
+        count = 0
+        for record in records:
+            count += 1
+            yield (path, info.filename, kind, info.file_size, None, None, True, record)
+    yield (path, info.filename, kind, info.file_size, count, header, False, None)
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    buffer = []
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
@@ -84,16 +113,15 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if kind is None or info.is_dir():
                     continue
                 try:
-                    text = archive.read(info).decode("utf-8", errors="replace")
-                except (zipfile.BadZipFile, OSError, ValueError, RuntimeError):
+                    for row in _member_rows(path, archive, info, kind):
+                        buffer.append(row)
+                        if len(buffer) >= BATCH_ROWS:
+                            yield pd.DataFrame(buffer, columns=UNPACKED.fieldNames())
+                            buffer = []
+                except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, EOFError):
                     continue
-                header, records = parse_member(text)
-                out.append((path, info.filename, kind, info.file_size, len(records), header,
-                            False, None))
-                out.extend((path, info.filename, kind, info.file_size, len(records), None,
-                            True, rec) for rec in records)
-        if out:
-            yield pd.DataFrame(out, columns=UNPACKED.fieldNames())
+    if buffer:
+        yield pd.DataFrame(buffer, columns=UNPACKED.fieldNames())
 
 
 def unpack_archives(archives: DataFrame, tasks: int | None = None) -> DataFrame:
