@@ -154,3 +154,35 @@ def test_archive_to_mean_prices_matches_direct_join(spark, small_dir):
     assert set(got) == set(sums)
     for key, (total, n) in sums.items():
         assert (got[key] is None) if n == 0 else got[key] == pytest.approx(total / n)
+
+
+def _zip(members: dict) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in members.items():
+            z.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_land_archives_skips_junk_and_invalid_archives(spark, tmp_path):
+    # Made-up archives: one valid, one that is not a zip, one with a nested member.
+    good = _zip({"coins.csv": 'id,name\n1,"A, ""x"""\n2,\n',
+                 "historical.csv": "coin_id,date,price\r\n1,2020-01-01,1.5\r\n",
+                 "__MACOSX/._coins.csv": "junk", "readme.txt": "x"})
+    nested = _zip({"data/coins.csv": "name,id\nB,3\n"})
+    when = dt.datetime(2021, 1, 1)
+    rows = [("a.zip", when, len(good), bytearray(good)),
+            ("b.zip", when, 5, bytearray(b"nozip")),
+            ("c.zip", when, len(nested), bytearray(nested))]
+    archives = spark.createDataFrame(rows, "path string, modificationTime timestamp, "
+                                           "length bigint, content binary")
+    zone = str(tmp_path / "raw")
+    report = sorted((r.archive_path, r.member, r.records)
+                    for r in arch.land_archives(spark, archives, zone).collect())
+    assert report == [("a.zip", "coins.csv", 2), ("a.zip", "historical.csv", 1),
+                      ("c.zip", "data/coins.csv", 1)]
+    coins = ingest.parse_coins(arch.landed_table(spark, zone, "coins")).collect()
+    assert sorted((r.id, r.name) for r in coins) == [(1, 'A, "x"'), (2, None), (3, "B")]
+    arch.land_archives(spark, archives.where("path = 'c.zip'"), zone)
+    again = arch.landed_table(spark, zone, "coins").collect()
+    assert [(r.id, r.name) for r in again] == [("3", "B")]
