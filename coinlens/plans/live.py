@@ -61,8 +61,9 @@ def late_tick_report(messages: DataFrame, delay_seconds: int = 60,
     ticks = decode_ticks(received, keep=("partition", "offset", "_received"))
     ticks = (ticks.where(F.col("event_time").isNotNull())
              .withColumn("_bucket", F.floor(F.unix_micros("_received") / (bucket_seconds * 10**6))))
-    # One shuffle by bucket feeds both the bucket maxima and the in-bucket
-    # window; the identical exchange is reused, so the topic is decoded once.
+    # The rows are shuffled by bucket once for the in-bucket window; the
+    # bucket maxima are a partial aggregate, so only one row per bucket and
+    # task crosses the network for them.
     by_bucket = ticks.repartition("_bucket")
     per_bucket = by_bucket.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
