@@ -22,30 +22,37 @@ def mean_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_cap_base_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible daily market-cap rows over the default range."""
     return market.market_cap_base(*_inputs(spark, tables_dir))
 
 
 def total_cap_per_coin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed daily market cap and base row count per eligible coin."""
     return market.total_cap_per_coin(*_inputs(spark, tables_dir))
 
 
 def top_coins_by_total_cap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five coins with the largest summed market cap."""
     return market.top_coins_by_total_cap(*_inputs(spark, tables_dir))
 
 
 def top_coins_on_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest eligible coins on the first day of the range."""
     return market.top_coins_on_date(*_inputs(spark, tables_dir))
 
 
 def daily_market_cap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total eligible market cap and distinct coins per day."""
     return market.daily_market_cap(*_inputs(spark, tables_dir))
 
 
 def daily_cap_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each eligible coin's share of its day's total market cap."""
     return market.daily_cap_share(*_inputs(spark, tables_dir))
 
 
 def daily_market_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every eligible row by market cap within its day."""
     return market.daily_market_rank(*_inputs(spark, tables_dir))
 
 
@@ -68,10 +75,12 @@ def rank_race_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_cap_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily total market cap downsampled to the point budget."""
     return market.market_cap_chart(*_inputs(spark, tables_dir))
 
 
 def price_chart_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every coin's price series downsampled to a chart budget."""
     return market.price_chart_points(*_inputs(spark, tables_dir))
 
 
@@ -82,42 +91,52 @@ def volume_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_by_year_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume and the yearly mean of months, for every year."""
     return hist.volume_by_year_month(*_inputs(spark, tables_dir))
 
 
 def daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded volume per day over eligible coins."""
     return hist.daily_volume(*_inputs(spark, tables_dir))
 
 
 def history_deviation_from_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's price against its coin's all-time mean."""
     return hist.history_deviation_from_mean(*_inputs(spark, tables_dir))
 
 
 def series_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct days, first and last day and gaps per coin."""
     return hist.series_coverage(*_inputs(spark, tables_dir))
 
 
 def orphan_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History coin ids that match no listed coin."""
     return hist.orphan_history(*_inputs(spark, tables_dir))
 
 
 def excluded_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed coins the report eligibility rule drops, with the reason."""
     return hist.excluded_coins(tables.coins(spark, tables_dir))
 
 
 def namesake_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names shared by several coin ids (case-insensitive, untrimmed)."""
     return hist.namesake_coins(tables.coins(spark, tables_dir))
 
 
 def history_key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(coin, day) pairs with more than one history row."""
     return hist.history_key_violations(tables.history(spark, tables_dir))
 
 
 def history_latest_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history row per (coin, day): the latest written."""
     return hist.history_latest_rows(tables.read_table(spark, tables_dir, tables.PRICE_HISTORY))
 
 
 def approx_median_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based median daily price per coin."""
     return hist.approx_median_price(*_inputs(spark, tables_dir))
 
 

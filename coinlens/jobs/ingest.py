@@ -52,6 +52,7 @@ def read_trimmed(spark: SparkSession, zone: TrimmedZone) -> tuple[DataFrame, Dat
 
 
 def trim_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trim the raw tables to their used columns as headed CSV; returns the trimmed history read back."""
     zone = TrimmedZone(f"{run_folder(spark, 'trimmed')}")
     raw_coins = tables.read_table(spark, tables_dir, tables.COIN_LISTING)
     raw_history = tables.read_table(spark, tables_dir, tables.PRICE_HISTORY)
@@ -64,6 +65,7 @@ def build_named_history(history: DataFrame, coins: DataFrame, path: str) -> None
 
 
 def build_named_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the named history as Parquet and return the stored rows."""
     path = f"{run_folder(spark, 'named-history')}"
     build_named_history(tables.history(spark, tables_dir), tables.coins(spark, tables_dir), path)
     return parquet_scan(spark, path)
@@ -94,6 +96,7 @@ def read_named_history(spark: SparkSession, path: str, start=None, end=None) ->
 
 
 def build_named_history_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the named history partitioned by year and return it read back."""
     path = f"{run_folder(spark, 'named-history-by-year')}"
     build_named_history_by_year(tables.history(spark, tables_dir),
                                 tables.coins(spark, tables_dir), path)
@@ -118,15 +121,18 @@ def _landed(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
 
 
 def archive_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the archives' CSV members; one row per landed member."""
     return _landed(spark, tables_dir)[1]
 
 
 def parse_coins_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed coin rows of every landed coins member."""
     zone, _ = _landed(spark, tables_dir)
     return ingest.parse_coins(arch.landed_table(spark, zone, "coins"))
 
 
 def parse_history_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five typed history columns of every landed history member."""
     zone, _ = _landed(spark, tables_dir)
     return ingest.parse_history(arch.landed_table(spark, zone, "history"))
 

@@ -32,6 +32,7 @@ def _messages(spark, tables_dir):
 
 
 def decode_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages decoded into typed ticks with their event time."""
     return plans.decoded_ticks(_messages(spark, tables_dir))
 
 
@@ -42,26 +43,32 @@ def tick_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replayed_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered more than once with identical key and value."""
     return plans.replayed_messages(_messages(spark, tables_dir))
 
 
 def late_tick_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks more than a minute behind the event time seen before them."""
     return plans.late_tick_report(_messages(spark, tables_dir))
 
 
 def live_coin_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live coins with first and last tick and latest valid price."""
     return plans.live_coin_catalog(_messages(spark, tables_dir))
 
 
 def approx_distinct_live_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct coins ticking in each UTC hour."""
     return plans.approx_distinct_live_coins(_messages(spark, tables_dir))
 
 
 def approx_live_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated 5th, 50th and 95th percentile live price per coin."""
     return plans.approx_live_price_quantiles(_messages(spark, tables_dir))
 
 
 def price_swings_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding five-minute swings over the whole tick history, open windows included."""
     return plans.price_swings_batch(_messages(spark, tables_dir))
 
 
@@ -78,6 +85,7 @@ def stored_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_live_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live ids that match no historical name with a known mean."""
     return plans.unmatched_live_coins(_messages(spark, tables_dir),
                                       stored_baseline(spark, tables_dir))
 
@@ -100,16 +108,19 @@ def price_swings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_swings_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest price swings of each closed window."""
     return plans.top_swings_per_window(price_swings_job(spark, tables_dir))
 
 
 def tick_rate_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks of all coins per closed sliding window, as a stream."""
     ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir))
     out = streams.tick_rate(ticks)
     return _stream_to_collection(spark, out, "tick_rate", out.schema, "tick-rate")
 
 
 def hourly_price_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low and high price and tick count per coin and closed UTC hour, as a stream."""
     ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir))
     out = streams.hourly_price_range(ticks)
     return _stream_to_collection(spark, out, "hourly_price_range", out.schema, "hourly-range")
@@ -142,6 +153,7 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
 
 
 def price_swings_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The swing stream stopped at the median receive time and resumed."""
     result, _ = price_swings_in_two_runs(spark, _messages(spark, tables_dir))
     return result
 
@@ -171,6 +183,7 @@ def live_vs_baseline_in_two_runs(spark: SparkSession, messages: DataFrame, basel
 
 
 def live_vs_baseline_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live comparison stopped at the median receive time and resumed."""
     return live_vs_baseline_in_two_runs(spark, _messages(spark, tables_dir),
                                         stored_baseline(spark, tables_dir))
 

@@ -19,10 +19,12 @@ def _snapshots(spark, tables_dir):
 
 
 def snapshot_to_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tick per coin object of every well-formed snapshot."""
     return snapshot_to_ticks(_snapshots(spark, tables_dir))
 
 
 def snapshot_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots that yield no tick, with the reason."""
     return snapshot_rejects(_snapshots(spark, tables_dir))
 
 
