@@ -144,3 +144,9 @@ def refresh_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the five reports together; one row per collection."""
     h, c = _inputs(spark, tables_dir)
     return refresh_reports(spark, h, c, store_for(spark, tables_dir))
+
+
+def coin_daily_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day price change per coin over the latest-row history."""
+    return hist.coin_daily_returns(tables.read_table(spark, tables_dir, tables.PRICE_HISTORY),
+                                   tables.coins(spark, tables_dir))

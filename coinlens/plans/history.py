@@ -157,3 +157,24 @@ def approx_median_price(history: DataFrame, coins: DataFrame, accuracy: int = 10
                 .agg(F.percentile_approx("price", 0.5, accuracy).alias("median_price")))
     joined = per_coin.join(coins.select(F.col("id").alias("coin_id"), "name"), "coin_id")
     return joined.select(F.col("coin_id").alias("id"), "name", "median_price")
+
+
+def coin_daily_returns(history: DataFrame, coins: DataFrame) -> DataFrame:
+    """Day-over-day price change of every listed coin.
+
+    History is first reduced to one row per (coin, day), the latest written
+    (``history_latest_rows``), so restatements and repeats do not create
+    zero-length steps. Each row is paired with the coin's previous day in
+    that history: prev_date, prev_price, the gap in days and
+    return_pct = round((price - prev_price) / prev_price * 100, 4), NULL
+    when either price is NULL or the previous price is 0. The window runs per
+    coin over at most one row per day."""
+    latest = history_latest_rows(history).select("coin_id", "date", "price")
+    named = latest.join(coins.select(F.col("id").alias("coin_id"), "name"), "coin_id")
+    previous = Window.partitionBy("coin_id").orderBy("date")
+    paired = (named.withColumn("prev_date", F.lag("date").over(previous))
+              .withColumn("prev_price", F.lag("price").over(previous)))
+    return paired.select(
+        F.col("coin_id").alias("id"), "name", "date", "price", "prev_date", "prev_price",
+        F.datediff("date", "prev_date").alias("gap_days"),
+        deviation_pct("price", "prev_price", 4).alias("return_pct"))
