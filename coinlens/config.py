@@ -39,19 +39,28 @@ def work_root(spark: SparkSession) -> str:
     Only a local-mode session without that setting gets a fresh local folder,
     which is then registered as its checkpoint directory.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    root = context.getCheckpointDir() if context is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="coinlens-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the work root for one run of one job."""
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
