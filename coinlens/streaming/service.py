@@ -30,6 +30,11 @@ def start_price_swings(messages: DataFrame, store: ResultStore, checkpoint: str,
 def start_live_vs_baseline(messages: DataFrame, baseline: DataFrame, store: ResultStore,
                            checkpoint: str, trigger: dict | None = None,
                            collection: str = STREAM_HISTORICAL_JOIN) -> StreamingQuery:
-    """Append every tick matched with the stored baseline to ``collection``."""
+    """Append every tick matched with the stored baseline to ``collection``.
+
+    Spark re-reads the static ``baseline`` for every micro-batch, so it must
+    not be a folder that another job overwrites while the query runs: pass
+    an immutable baseline version, or use ``streaming.refresh`` to follow
+    newer versions as they are published."""
     matched = live.live_vs_baseline(live.stream_ticks(messages), baseline)
     return collection_append(matched, store, collection, checkpoint, trigger)
