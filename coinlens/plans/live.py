@@ -46,32 +46,41 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
                     "copies", "first_offset", "last_offset"))
 
 
+def received_ticks(messages: DataFrame) -> DataFrame:
+    """Decoded ticks with an event time, keyed by their receive order
+    (``_received`` broker time, partition, offset)."""
+    received = messages.withColumnRenamed("timestamp", "_received")
+    ticks = decode_ticks(received, keep=("partition", "offset", "_received"))
+    return (ticks.where(F.col("event_time").isNotNull())
+            .select("partition", "offset", "_received", "id", "event_time"))
+
+
 def late_tick_report(messages: DataFrame, delay_seconds: int = 60,
                      bucket_seconds: int = 60) -> DataFrame:
     """Ticks whose event time is more than ``delay_seconds`` behind the
     largest event time of all messages received strictly before them (by
-    broker time, partition, offset).
+    broker time, partition, offset)."""
+    return late_ticks(received_ticks(messages), delay_seconds, bucket_seconds)
+
+
+def late_ticks(ticks: DataFrame, delay_seconds: int = 60, bucket_seconds: int = 60) -> DataFrame:
+    """The late-tick rule over ``received_ticks`` rows.
 
     The running maximum is computed without a global window: per receive
     bucket (a minute of broker time) the maximum event time is aggregated,
     a prefix maximum runs over the buckets (one row per minute of the feed),
     and a window partitioned by bucket finishes the running maximum inside
-    each bucket."""
-    received = messages.withColumnRenamed("timestamp", "_received")
-    ticks = decode_ticks(received, keep=("partition", "offset", "_received"))
-    ticks = (ticks.where(F.col("event_time").isNotNull())
-             .withColumn("_bucket", F.floor(F.unix_micros("_received") / (bucket_seconds * 10**6))))
-    # The rows are shuffled by bucket once for the in-bucket window; the
-    # bucket maxima are a partial aggregate, so only one row per bucket and
-    # task crosses the network for them.
-    by_bucket = ticks.repartition("_bucket")
-    per_bucket = by_bucket.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
+    each bucket. The rows feed two branches (bucket maxima and the rows
+    themselves); both read the topic."""
+    ticks = ticks.withColumn(
+        "_bucket", F.floor(F.unix_micros("_received") / (bucket_seconds * 10**6)))
+    per_bucket = ticks.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier_buckets)
                               .alias("_prior_max"))
     earlier_rows = (Window.partitionBy("_bucket").orderBy("_received", "partition", "offset")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    with_max = (by_bucket.withColumn("_in_bucket_max", F.max("event_time").over(earlier_rows))
+    with_max = (ticks.withColumn("_in_bucket_max", F.max("event_time").over(earlier_rows))
                 .join(prior, "_bucket")
                 .withColumn("_m", F.greatest(F.col("_prior_max"), F.col("_in_bucket_max"))))
     late = with_max.where(F.col("event_time") <
