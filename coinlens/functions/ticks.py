@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import schemas
 from .columns import parse_event_time
 
+# The fields of a tick value, in output order (timestamp becomes event_time).
+TICK_FIELDS = tuple(schemas.TICK_JSON.fieldNames())
+
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object (``json_object_keys`` is
@@ -15,17 +19,23 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One row per message: ``keep`` columns, event_time and the five tick
+def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                 fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
+    """One row per message: ``keep`` columns, event_time and the tick
     fields. Missing fields and JSON nulls give NULL, unknown fields are
     ignored, text comes back with JSON escapes resolved, and a value that is
-    not a valid JSON object gives NULL in all six (``from_json`` returns no
-    fields for a malformed record).
+    not a valid JSON object gives NULL in all of them (``from_json`` returns
+    no fields for a malformed record).
+
+    ``fields`` names the tick fields a query needs (all six by default);
+    converting fewer fields makes the parse cheaper.
 
     The parsed struct is unpacked by a generator (``inline`` of a
     one-element array). The optimizer cannot push later filters below a
     generator, so it never re-parses the JSON once per referenced field."""
-    parsed = F.from_json(F.col("value").cast("string"), schemas.TICK_JSON)
+    schema = StructType([f for f in schemas.TICK_JSON.fields if f.name in fields])
+    parsed = F.from_json(F.col("value").cast("string"), schema)
     raw = messages.select(*keep, F.inline(F.array(parsed)))
-    return raw.select(*keep, parse_event_time(F.col("timestamp")).alias("event_time"),
-                      "id", "name", "current_price", "circulating_supply", "total_volume")
+    columns = [parse_event_time(F.col("timestamp")).alias("event_time")
+               if f == "timestamp" else F.col(f) for f in TICK_FIELDS if f in fields]
+    return raw.select(*keep, *columns)

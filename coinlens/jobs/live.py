@@ -114,14 +114,14 @@ def top_swings_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tick_rate_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks of all coins per closed sliding window, as a stream."""
-    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir))
+    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir), plans.RATE_FIELDS)
     out = streams.tick_rate(ticks)
     return _stream_to_collection(spark, out, "tick_rate", out.schema, "tick-rate")
 
 
 def hourly_price_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low and high price and tick count per coin and closed UTC hour, as a stream."""
-    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir))
+    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir), plans.RANGE_FIELDS)
     out = streams.hourly_price_range(ticks)
     return _stream_to_collection(spark, out, "hourly_price_range", out.schema, "hourly-range")
 

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from ..functions.columns import fold_case, market_cap, range_pct
 from ..functions.ticks import decode_ticks, is_json_object
 
+# Tick fields each live query reads.
+SWING_FIELDS = ("timestamp", "id", "name", "current_price", "circulating_supply")
+RATE_FIELDS = ("timestamp",)
+RANGE_FIELDS = ("timestamp", "id", "name", "current_price")
+MATCH_FIELDS = ("id", "name", "current_price", "circulating_supply", "total_volume")
+
 # Sliding windows of the price-swing queries and the allowed lateness.
 SWING_WINDOW = "5 minutes"
 SWING_SLIDE = "1 minute"
@@ -26,7 +32,8 @@ def tick_quarantine(messages: DataFrame) -> DataFrame:
     failing check: invalid_json, missing_id, bad_timestamp."""
     text = F.col("value").cast("string")
     decoded = decode_ticks(messages.withColumn("_object", is_json_object(text)),
-                           keep=("partition", "offset", "value", "_object"))
+                           keep=("partition", "offset", "value", "_object"),
+                           fields=("timestamp", "id"))
     reason = (F.when(~F.col("_object"), F.lit("invalid_json"))
               .when(F.col("id").isNull(), F.lit("missing_id"))
               .when(F.col("event_time").isNull(), F.lit("bad_timestamp")))
@@ -50,7 +57,8 @@ def received_ticks(messages: DataFrame) -> DataFrame:
     """Decoded ticks with an event time, keyed by their receive order
     (``_received`` broker time, partition, offset)."""
     received = messages.withColumnRenamed("timestamp", "_received")
-    ticks = decode_ticks(received, keep=("partition", "offset", "_received"))
+    ticks = decode_ticks(received, keep=("partition", "offset", "_received"),
+                         fields=("timestamp", "id"))
     return (ticks.where(F.col("event_time").isNotNull())
             .select("partition", "offset", "_received", "id", "event_time"))
 
@@ -93,7 +101,8 @@ def late_ticks(ticks: DataFrame, delay_seconds: int = 60, bucket_seconds: int =
 def live_coin_catalog(messages: DataFrame) -> DataFrame:
     """Per live coin: distinct names, ticks, first and last tick, and the
     price of its latest tick with a price (ties to the larger price)."""
-    ticks = decode_ticks(messages, keep=()).where(
+    ticks = decode_ticks(messages, keep=(),
+                         fields=("timestamp", "id", "name", "current_price")).where(
         F.col("id").isNotNull() & F.col("event_time").isNotNull())
     priced = F.when(F.col("current_price").isNotNull(),
                     F.struct("event_time", "current_price"))
@@ -106,7 +115,7 @@ def live_coin_catalog(messages: DataFrame) -> DataFrame:
 def unmatched_live_coins(messages: DataFrame, baseline: DataFrame) -> DataFrame:
     """Live ids whose lower-cased form matches no baseline name with a known
     mean. Ticks are counted per id before the anti join."""
-    ticks = decode_ticks(messages, keep=()).where(F.col("id").isNotNull())
+    ticks = decode_ticks(messages, keep=(), fields=("id", "name")).where(F.col("id").isNotNull())
     per_id = ticks.groupBy("id").agg(F.count(F.lit(1)).alias("ticks"),
                                      F.min("name").alias("sample_name"))
     names = (baseline.where(F.col("average_price").isNotNull())
@@ -117,7 +126,7 @@ def unmatched_live_coins(messages: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def approx_distinct_live_coins(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct coins per UTC hour (HyperLogLog++, mergeable)."""
-    ticks = decode_ticks(messages, keep=()).where(
+    ticks = decode_ticks(messages, keep=(), fields=("timestamp", "id")).where(
         F.col("id").isNotNull() & F.col("event_time").isNotNull())
     hourly = ticks.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.approx_count_distinct("id", rsd).alias("coins"))
@@ -126,7 +135,7 @@ def approx_distinct_live_coins(messages: DataFrame, rsd: float = 0.01) -> DataFr
 
 def approx_live_price_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Estimated 5th, 50th and 95th percentile live price per coin."""
-    ticks = decode_ticks(messages, keep=()).where(
+    ticks = decode_ticks(messages, keep=(), fields=("id", "current_price")).where(
         F.col("id").isNotNull() & F.col("current_price").isNotNull())
     q = ticks.groupBy("id").agg(
         F.percentile_approx("current_price", [0.05, 0.5, 0.95], accuracy).alias("q"))
@@ -157,7 +166,7 @@ def price_swings(ticks: DataFrame, size: str = SWING_WINDOW, slide: str = SWING_
 def price_swings_batch(messages: DataFrame) -> DataFrame:
     """Sliding-window swings over the whole tick history, with no watermark:
     every window holding a tick with an event time."""
-    return price_swings(decode_ticks(messages, keep=()), watermark=None)
+    return price_swings(decode_ticks(messages, keep=(), fields=SWING_FIELDS), watermark=None)
 
 
 def top_swings_per_window(swings: DataFrame, n: int = 5) -> DataFrame:

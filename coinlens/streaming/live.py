@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from ..functions.columns import deviation_pct, fold_case, market_cap
 from ..functions.ticks import decode_ticks
 from ..operators.joins import salted_equi_join
+from ..functions.ticks import TICK_FIELDS
 from ..plans.live import hourly_price_range, price_swings, tick_rate
 
 __all__ = ["live_vs_baseline", "price_swings", "tick_rate", "hourly_price_range",
            "stream_ticks"]
 
 
-def stream_ticks(messages: DataFrame) -> DataFrame:
+def stream_ticks(messages: DataFrame, fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
     """Decoded ticks of a message stream (or table), without topic columns."""
-    return decode_ticks(messages, keep=())
+    return decode_ticks(messages, keep=(), fields=fields)
 
 
 def live_vs_baseline(ticks: DataFrame, baseline: DataFrame, salts: int = 16) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.ticks import decode_ticks
+from ..plans.live import MATCH_FIELDS
 from .live import live_vs_baseline
 
 
@@ -40,7 +41,7 @@ def start_refreshing_comparison(spark: SparkSession, messages: DataFrame, versio
         version = newest_version(spark, versions_path)
         baseline = spark.read.parquet(f"{versions_path.rstrip('/')}/version={version}")
         stamp = baseline.agg(F.max("date_time")).first()[0]
-        matched = live_vs_baseline(decode_ticks(batch, keep=()), baseline)
+        matched = live_vs_baseline(decode_ticks(batch, keep=(), fields=MATCH_FIELDS), baseline)
         out = (matched.withColumn("baseline_version", F.lit(version))
                .withColumn("baseline_time", F.lit(stamp).cast("timestamp")))
         out.write.mode("overwrite").parquet(f"{sink_path.rstrip('/')}/batch_id={batch_id}")

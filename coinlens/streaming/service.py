@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.store import ResultStore, collection_append
+from ..plans.live import MATCH_FIELDS, SWING_FIELDS
 from . import live
 
 PRICE_CHANGE = "price_change"
@@ -23,7 +24,7 @@ def start_price_swings(messages: DataFrame, store: ResultStore, checkpoint: str,
                        trigger: dict | None = None,
                        collection: str = PRICE_CHANGE) -> StreamingQuery:
     """Append each closed five-minute window's price swing to ``collection``."""
-    swings = live.price_swings(live.stream_ticks(messages))
+    swings = live.price_swings(live.stream_ticks(messages, SWING_FIELDS))
     return collection_append(swings, store, collection, checkpoint, trigger)
 
 
@@ -36,5 +37,5 @@ def start_live_vs_baseline(messages: DataFrame, baseline: DataFrame, store: Resu
     not be a folder that another job overwrites while the query runs: pass
     an immutable baseline version, or use ``streaming.refresh`` to follow
     newer versions as they are published."""
-    matched = live.live_vs_baseline(live.stream_ticks(messages), baseline)
+    matched = live.live_vs_baseline(live.stream_ticks(messages, MATCH_FIELDS), baseline)
     return collection_append(matched, store, collection, checkpoint, trigger)
