@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas, tables
 from ..config import run_folder
+from ..operators.filters import project_columns
 from ..plans import history as hist
 from ..plans import ingest
 from ..sources import archives as arch
@@ -39,8 +40,8 @@ class TrimmedZone:
 def trim_raw_tables(coins_raw: DataFrame, history_raw: DataFrame, zone: TrimmedZone) -> None:
     """Cut the raw coins file to (id, name) and the raw history file to its
     five used columns, and store both as headed CSV, replacing earlier runs."""
-    csv_sink(coins_raw.select("id", "name"), zone.coins)
-    csv_sink(history_raw.select(*schemas.HISTORY.fieldNames()), zone.history)
+    csv_sink(project_columns(coins_raw, ["id", "name"]), zone.coins)
+    csv_sink(project_columns(history_raw, schemas.HISTORY.fieldNames()), zone.history)
 
 
 def read_trimmed(spark: SparkSession, zone: TrimmedZone) -> tuple[DataFrame, DataFrame]:

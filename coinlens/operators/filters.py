@@ -41,3 +41,11 @@ def filter_name_exclusion(df: DataFrame, column: str = "name") -> DataFrame:
 def label_top_or_others(flag: Column, name: Column, other: str = "Others") -> Column:
     """The coin's name for flagged (top) coins, one shared label for the rest."""
     return F.when(flag, name).otherwise(F.lit(other))
+
+
+def project_columns(df: DataFrame, columns: list[str] | dict[str, str]) -> DataFrame:
+    """Keep, rename and reorder columns by name: a list keeps names, a dict
+    maps each kept column to its output name, in the dict's order."""
+    if isinstance(columns, dict):
+        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+    return df.select(*columns)

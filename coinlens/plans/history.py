@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (deviation_pct, eligible_name, exclusion_reason, round_half_up,
                                  stamp_run_time, zero_if_null)
-from ..operators.filters import filter_year
+from ..operators.filters import filter_year, project_columns
 from ..operators.joins import join_history_coins
 
 # Default year of the monthly volume report: the first year of the data set.
@@ -20,8 +20,9 @@ DEFAULT_YEAR = 2013
 def named_history(history: DataFrame, coins: DataFrame) -> DataFrame:
     """History joined to coin names: one row per matching pair, no filter."""
     joined = join_history_coins(history, coins)
-    return joined.select(F.col("coin_id").alias("id"), "name", "date", "price",
-                         "circulating_supply", "volume_24h")
+    return project_columns(joined, {"coin_id": "id", "name": "name", "date": "date",
+                                    "price": "price", "circulating_supply": "circulating_supply",
+                                    "volume_24h": "volume_24h"})
 
 
 def mean_prices(history: DataFrame, coins: DataFrame, at: dt.datetime | None = None) -> DataFrame:
