@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas, tables
 from ..config import run_folder
-from ..sources.snapshots import snapshot_rejects, snapshot_to_ticks
+from ..sources.snapshots import snapshot_coverage, snapshot_rejects, snapshot_to_ticks
 from ..sources.store import ResultStore, collection_scan
 from ..sources.topic import file_topic_source, topic_publish
 from ..streaming.runner import AVAILABLE_NOW, wait
@@ -46,3 +46,8 @@ def snapshots_to_price_swings_job(spark: SparkSession, tables_dir: str) -> DataF
     wait(start_price_swings(file_topic_source(spark, topic), store, f"{run}/checkpoint",
                             AVAILABLE_NOW))
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE)
+
+
+def snapshot_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, coins with an id, coins without a price and distinct coins per poll."""
+    return snapshot_coverage(_snapshots(spark, tables_dir))
