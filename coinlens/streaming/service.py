@@ -9,6 +9,8 @@ the same checkpoint resumes where the previous run stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,12 +22,37 @@ PRICE_CHANGE = "price_change"
 STREAM_HISTORICAL_JOIN = "stream_historical_join"
 
 
+def start_with_state_partitions(messages: DataFrame, partitions: int | None,
+                                start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query whose stateful operators use ``partitions`` partitions.
+
+    A stream's state partition count is taken from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is first created and
+    kept for its lifetime; batch work on a large cluster wants far more
+    partitions than the state of a few hundred coins. The setting is changed
+    only while the query starts (the query keeps its own copy) and then
+    restored."""
+    if partitions is None:
+        return start()
+    conf = messages.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_price_swings(messages: DataFrame, store: ResultStore, checkpoint: str,
-                       trigger: dict | None = None,
-                       collection: str = PRICE_CHANGE) -> StreamingQuery:
-    """Append each closed five-minute window's price swing to ``collection``."""
+                       trigger: dict | None = None, collection: str = PRICE_CHANGE,
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Append each closed five-minute window's price swing to ``collection``.
+    ``state_partitions`` sizes the window state on a first start (default:
+    the session's shuffle partitions)."""
     swings = live.price_swings(live.stream_ticks(messages, SWING_FIELDS))
-    return collection_append(swings, store, collection, checkpoint, trigger)
+    return start_with_state_partitions(
+        messages, state_partitions,
+        lambda: collection_append(swings, store, collection, checkpoint, trigger))
 
 
 def start_live_vs_baseline(messages: DataFrame, baseline: DataFrame, store: ResultStore,
