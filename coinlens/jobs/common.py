@@ -10,12 +10,18 @@ from ..config import work_root
 from ..sources.store import ResultStore, collection_overwrite, collection_scan
 
 
-def store_for(spark: SparkSession, tables_dir: str) -> ResultStore:
-    """The result store of one input folder: a Parquet store under the
-    session's shared work folder, stable across runs so that each run
-    replaces the previous one."""
+def output_folder(spark: SparkSession, tables_dir: str, label: str) -> str:
+    """A folder under the session's shared work folder for one kind of
+    output of one input folder. It is the same on every run, so a rerun
+    replaces what the previous run wrote there."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return ResultStore(f"{work_root(spark).rstrip('/')}/store-{digest}", "parquet")
+    return f"{work_root(spark).rstrip('/')}/{label}-{digest}"
+
+
+def store_for(spark: SparkSession, tables_dir: str) -> ResultStore:
+    """The result store of one input folder: a Parquet store that each run
+    replaces collection by collection."""
+    return ResultStore(output_folder(spark, tables_dir, "store"), "parquet")
 
 
 def publish(spark: SparkSession, tables_dir: str, df: DataFrame, collection: str,

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas, tables
-from ..config import run_folder
 from ..operators.filters import project_columns
 from ..plans import history as hist
 from ..plans import ingest
 from ..sources import archives as arch
 from ..sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from ..sources.store import collection_overwrite, collection_scan
-from .common import store_for
+from .common import output_folder, store_for
 
 # Run stamp the baseline round trip writes, fixed so that it can be checked.
 BASELINE_STAMP = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -54,7 +53,7 @@ def read_trimmed(spark: SparkSession, zone: TrimmedZone) -> tuple[DataFrame, Dat
 
 def trim_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trim the raw tables to their used columns as headed CSV; returns the trimmed history read back."""
-    zone = TrimmedZone(f"{run_folder(spark, 'trimmed')}")
+    zone = TrimmedZone(output_folder(spark, tables_dir, "trimmed"))
     raw_coins = tables.read_table(spark, tables_dir, tables.COIN_LISTING)
     raw_history = tables.read_table(spark, tables_dir, tables.PRICE_HISTORY)
     trim_raw_tables(raw_coins, raw_history, zone)
@@ -67,7 +66,7 @@ def build_named_history(history: DataFrame, coins: DataFrame, path: str) -> None
 
 def build_named_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the named history as Parquet and return the stored rows."""
-    path = f"{run_folder(spark, 'named-history')}"
+    path = output_folder(spark, tables_dir, "named-history")
     build_named_history(tables.history(spark, tables_dir), tables.coins(spark, tables_dir), path)
     return parquet_scan(spark, path)
 
@@ -98,7 +97,7 @@ def read_named_history(spark: SparkSession, path: str, start=None, end=None) ->
 
 def build_named_history_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the named history partitioned by year and return it read back."""
-    path = f"{run_folder(spark, 'named-history-by-year')}"
+    path = output_folder(spark, tables_dir, "named-history-by-year")
     build_named_history_by_year(tables.history(spark, tables_dir),
                                 tables.coins(spark, tables_dir), path)
     return read_named_history(spark, path)
@@ -115,7 +114,7 @@ def baseline_store_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    zone = run_folder(spark, "raw")
+    zone = output_folder(spark, tables_dir, "raw")
     report = arch.land_archives(spark, tables.read_table(spark, tables_dir, tables.RAW_ARCHIVES),
                                 zone)
     return zone, report

@@ -186,3 +186,15 @@ def test_land_archives_skips_junk_and_invalid_archives(spark, tmp_path):
     arch.land_archives(spark, archives.where("path = 'c.zip'"), zone)
     again = arch.landed_table(spark, zone, "coins").collect()
     assert [(r.id, r.name) for r in again] == [("3", "B")]
+
+
+def test_write_jobs_replace_their_previous_output(spark, small_dir):
+    h, c = tables.history(spark, small_dir), tables.coins(spark, small_dir)
+    expected = hist.named_history(h, c).count()
+    jobs.build_named_history_job(spark, small_dir)
+    assert jobs.build_named_history_job(spark, small_dir).count() == expected
+    jobs.trim_raw_tables_job(spark, small_dir)
+    assert jobs.trim_raw_tables_job(spark, small_dir).count() == h.count()
+    first = {(r.archive_path, r.member) for r in jobs.archive_ingest_job(spark, small_dir).collect()}
+    again = jobs.archive_ingest_job(spark, small_dir).collect()
+    assert {(r.archive_path, r.member) for r in again} == first and len(again) == len(first)
