@@ -8,6 +8,7 @@ work folder, checkpoint there, and return the appended rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from ..streaming.runner import (AVAILABLE_NOW, rows_dropped_by_watermark, run_un
 from ..streaming.service import start_live_vs_baseline, start_price_swings
 from .common import publish, store_for
 
+log = logging.getLogger(__name__)
+
 
 def _messages(spark, tables_dir):
     return tables.messages(spark, tables_dir)
@@ -153,8 +156,10 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
 
 
 def price_swings_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The swing stream stopped at the median receive time and resumed."""
-    result, _ = price_swings_in_two_runs(spark, _messages(spark, tables_dir))
+    """The swing stream stopped at the median receive time and resumed; the
+    number of ticks the watermark dropped in the second run is logged."""
+    result, dropped = price_swings_in_two_runs(spark, _messages(spark, tables_dir))
+    log.info("price swings restart: %d tick rows dropped by the watermark", dropped)
     return result
 
 
