@@ -157,7 +157,7 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
 
 def price_swings_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The swing stream stopped at the median receive time and resumed; the
-    number of ticks the watermark dropped in the second run is logged."""
+    number of tick rows the watermark dropped over both runs is logged."""
     result, dropped = price_swings_in_two_runs(spark, _messages(spark, tables_dir))
     log.info("price swings restart: %d tick rows dropped by the watermark", dropped)
     return result
