@@ -20,11 +20,10 @@ from ..plans import history as hist
 from ..plans import live as plans
 from ..sources.store import ResultStore, collection_overwrite, collection_scan
 from ..sources.topic import file_topic_source
-from ..streaming import live as streams
 from ..streaming.refresh import publish_baseline_version, start_refreshing_comparison
-from ..streaming.runner import (AVAILABLE_NOW, rows_dropped_by_watermark, run_until_caught_up,
-                                stage_messages, wait)
-from ..streaming.service import start_live_vs_baseline, start_price_swings
+from ..streaming.runner import AVAILABLE_NOW, rows_dropped_by_watermark, stage_messages, wait
+from ..streaming.service import (start_hourly_price_range, start_live_vs_baseline,
+                                 start_price_swings, start_tick_rate)
 from .common import publish, store_for
 
 log = logging.getLogger(__name__)
@@ -93,14 +92,6 @@ def unmatched_live_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       stored_baseline(spark, tables_dir))
 
 
-def _stream_to_collection(spark: SparkSession, stream: DataFrame, collection: str,
-                          schema, label: str) -> DataFrame:
-    run = run_folder(spark, label)
-    store = ResultStore(f"{run}/store")
-    run_until_caught_up(stream, store, collection, f"{run}/checkpoint")
-    return collection_scan(spark, store, collection, schema)
-
-
 def price_swings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding five-minute swings of the tick stream, appended to ``price_change``."""
     run = run_folder(spark, "price-swings")
@@ -117,16 +108,20 @@ def top_swings_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tick_rate_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks of all coins per closed sliding window, as a stream."""
-    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir), plans.RATE_FIELDS)
-    out = streams.tick_rate(ticks)
-    return _stream_to_collection(spark, out, "tick_rate", out.schema, "tick-rate")
+    run = run_folder(spark, "tick-rate")
+    store = ResultStore(f"{run}/store")
+    wait(start_tick_rate(tables.stream_messages(spark, tables_dir), store, f"{run}/checkpoint",
+                         AVAILABLE_NOW))
+    return collection_scan(spark, store, "tick_rate", schemas.TICK_RATE)
 
 
 def hourly_price_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Low and high price and tick count per coin and closed UTC hour, as a stream."""
-    ticks = streams.stream_ticks(tables.stream_messages(spark, tables_dir), plans.RANGE_FIELDS)
-    out = streams.hourly_price_range(ticks)
-    return _stream_to_collection(spark, out, "hourly_price_range", out.schema, "hourly-range")
+    run = run_folder(spark, "hourly-range")
+    store = ResultStore(f"{run}/store")
+    wait(start_hourly_price_range(tables.stream_messages(spark, tables_dir), store,
+                                  f"{run}/checkpoint", AVAILABLE_NOW))
+    return collection_scan(spark, store, "hourly_price_range", schemas.HOURLY_PRICE_RANGE)
 
 
 def split_runs(messages: DataFrame, cut: dt.datetime | None):

@@ -57,3 +57,13 @@ LIVE_VS_BASELINE = _struct(("id", StringType()), ("name", StringType()),
                            ("current_price", DoubleType()), ("circulating_supply", DoubleType()),
                            ("total_volume", DoubleType()), ("historical_avg_price", DoubleType()),
                            ("deviation_pct", DoubleType()), ("market_cap", DoubleType()))
+
+# Ticks per sliding window, the tick_rate sink.
+TICK_RATE = _struct(("window_start", TimestampType()), ("window_end", TimestampType()),
+                    ("ticks", LongType()))
+
+# Low and high price per coin and hour, the hourly_price_range sink.
+HOURLY_PRICE_RANGE = _struct(("id", StringType()), ("name", StringType()),
+                             ("window_start", TimestampType()), ("window_end", TimestampType()),
+                             ("min_price", DoubleType()), ("max_price", DoubleType()),
+                             ("ticks", LongType()))

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.store import ResultStore, collection_append
-from ..plans.live import MATCH_FIELDS, SWING_FIELDS
+from ..plans.live import MATCH_FIELDS, RANGE_FIELDS, RATE_FIELDS, SWING_FIELDS
 from . import live
 
 PRICE_CHANGE = "price_change"
 STREAM_HISTORICAL_JOIN = "stream_historical_join"
+TICK_RATE = "tick_rate"
+HOURLY_PRICE_RANGE = "hourly_price_range"
 
 
 def start_with_state_partitions(messages: DataFrame, partitions: int | None,
@@ -66,3 +68,25 @@ def start_live_vs_baseline(messages: DataFrame, baseline: DataFrame, store: Resu
     newer versions as they are published."""
     matched = live.live_vs_baseline(live.stream_ticks(messages, MATCH_FIELDS), baseline)
     return collection_append(matched, store, collection, checkpoint, trigger)
+
+
+def start_tick_rate(messages: DataFrame, store: ResultStore, checkpoint: str,
+                    trigger: dict | None = None, collection: str = TICK_RATE,
+                    state_partitions: int | None = None) -> StreamingQuery:
+    """Append the tick count of each closed sliding window, all coins
+    together, to ``collection``."""
+    counts = live.tick_rate(live.stream_ticks(messages, RATE_FIELDS))
+    return start_with_state_partitions(
+        messages, state_partitions,
+        lambda: collection_append(counts, store, collection, checkpoint, trigger))
+
+
+def start_hourly_price_range(messages: DataFrame, store: ResultStore, checkpoint: str,
+                             trigger: dict | None = None, collection: str = HOURLY_PRICE_RANGE,
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Append each coin's low, high and tick count per closed UTC hour to
+    ``collection``."""
+    ranges = live.hourly_price_range(live.stream_ticks(messages, RANGE_FIELDS))
+    return start_with_state_partitions(
+        messages, state_partitions,
+        lambda: collection_append(ranges, store, collection, checkpoint, trigger))
