@@ -44,10 +44,11 @@ def kth_smallest_micros(df: DataFrame, column: str, k: int) -> int:
 
 def median_instant(df: DataFrame, column: str) -> dt.datetime:
     """The exact median of a timestamp column: the middle value, or the
-    midpoint of the two middle values for an even count."""
+    midpoint of the two middle values for an even count (rounded up to the
+    next microsecond, so that it lies above the lower middle value)."""
     n = df.where(F.col(column).isNotNull()).count()
     if n == 0:
         raise ValueError(f"{column} has no values")
     lo = kth_smallest_micros(df, column, (n + 1) // 2)
     hi = lo if n % 2 else kth_smallest_micros(df, column, n // 2 + 1)
-    return _EPOCH + dt.timedelta(microseconds=(lo + hi) // 2)
+    return _EPOCH + dt.timedelta(microseconds=(lo + hi + 1) // 2)

@@ -72,7 +72,7 @@ def test_median_instant_is_exact(spark, small_dir):
     msgs = tables.messages(spark, small_dir)
     us = np.array(sorted(int(r.t) for r in msgs.select(F.unix_micros("timestamp").alias("t")).collect()))
     n = len(us)
-    expected = (us[(n - 1) // 2] + us[n // 2]) // 2
+    expected = (us[(n - 1) // 2] + us[n // 2] + 1) // 2
     got = median_instant(msgs, "timestamp")
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     assert int((got - epoch) / dt.timedelta(microseconds=1)) == expected
