@@ -62,3 +62,24 @@ def test_downsampling_equals_row_numbering(spark, odd_dir):
                 .withColumn("_c", F.count(F.lit(1)).over(Window.partitionBy("coin_id"))))
     expected = numbered.where(F.col("_p") % stride(F.col("_c")) == 0).select("coin_id", "date", "price")
     assert spark_rows(got) == spark_rows(expected)
+
+
+@pytest.mark.parametrize("report", [market.market_share, market.daily_cap_share])
+def test_share_reports_read_history_once(spark, small_dir, report):
+    df = report(*inputs(spark, small_dir))
+    df.collect()
+    assert "ReusedExchange" in plan_text(df)
+
+
+def test_live_join_is_salted(spark, small_dir):
+    from coinlens.streaming import live as streams
+    ticks = streams.stream_ticks(tables.messages(spark, small_dir))
+    baseline = hist.mean_prices(*inputs(spark, small_dir))
+    plan = plan_text(streams.live_vs_baseline(ticks, baseline))
+    assert "_salt" in plan and "xxhash64" in plan
+
+
+def test_late_tick_bucket_maxima_are_partially_aggregated(spark, small_dir):
+    from coinlens.plans import live as plans
+    plan = plan_text(plans.late_tick_report(tables.messages(spark, small_dir)))
+    assert "partial_max" in plan
