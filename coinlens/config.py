@@ -39,7 +39,7 @@ def work_root(spark: SparkSession) -> str:
     Only a local-mode session without that setting gets a fresh local folder,
     which is then registered as its checkpoint directory.
     """
-    context = _context(spark)
+    context = spark_context(spark)
     root = context.getCheckpointDir() if context is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -53,7 +53,7 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def _context(spark: SparkSession):
+def spark_context(spark: SparkSession):
     """The session's SparkContext, or None for a remote (Connect) session."""
     try:
         return spark.sparkContext

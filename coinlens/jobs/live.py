@@ -24,7 +24,7 @@ from ..streaming.refresh import publish_baseline_version, start_refreshing_compa
 from ..streaming.runner import AVAILABLE_NOW, rows_dropped_by_watermark, stage_messages, wait
 from ..streaming.service import (start_hourly_price_range, start_live_vs_baseline,
                                  start_price_swings, start_tick_rate)
-from .common import publish, store_for
+from .common import publish, state_partitions, store_for
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,8 @@ def price_swings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "price-swings")
     store = ResultStore(f"{run}/store")
     wait(start_price_swings(tables.stream_messages(spark, tables_dir), store,
-                            f"{run}/checkpoint", AVAILABLE_NOW))
+                            f"{run}/checkpoint", AVAILABLE_NOW,
+                            state_partitions=state_partitions(spark)))
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE)
 
 
@@ -111,7 +112,7 @@ def tick_rate_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "tick-rate")
     store = ResultStore(f"{run}/store")
     wait(start_tick_rate(tables.stream_messages(spark, tables_dir), store, f"{run}/checkpoint",
-                         AVAILABLE_NOW))
+                         AVAILABLE_NOW, state_partitions=state_partitions(spark)))
     return collection_scan(spark, store, "tick_rate", schemas.TICK_RATE)
 
 
@@ -120,7 +121,8 @@ def hourly_price_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "hourly-range")
     store = ResultStore(f"{run}/store")
     wait(start_hourly_price_range(tables.stream_messages(spark, tables_dir), store,
-                                  f"{run}/checkpoint", AVAILABLE_NOW))
+                                  f"{run}/checkpoint", AVAILABLE_NOW,
+                                  state_partitions=state_partitions(spark)))
     return collection_scan(spark, store, "hourly_price_range", schemas.HOURLY_PRICE_RANGE)
 
 
@@ -145,7 +147,7 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
     for part in (first, second):
         stage_messages(spark, part, topic)
         query = wait(start_price_swings(file_topic_source(spark, topic), store, checkpoint,
-                                        AVAILABLE_NOW))
+                                        AVAILABLE_NOW, state_partitions=state_partitions(spark)))
         dropped += rows_dropped_by_watermark(query)
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE), dropped
 
