@@ -2,18 +2,27 @@
 
     python -m coinlens market_share /data/coins --show 20
     python -m coinlens mean_prices /data/coins --out /data/out/mean_prices
+    python -m coinlens cap_trends /data/coins --start 2017-01-01 --end 2018-12-31 --n 10
 
-Job names are the functions ``<name>_job`` of ``coinlens.jobs``.
+Job names are the functions ``<name>_job`` of ``coinlens.jobs``. Report
+parameters (--start, --end, --n, --budget, --year, --day, --points) call the
+report function of the same name with those values instead of the job's
+defaults; they apply to the reports over coin_listing and price_history.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
+from . import tables
 from .config import build_session
 from .jobs import batch, ingest, live, snapshots
+from .plans import history, market
 
 _MODULES = (batch, ingest, live, snapshots)
+_REPORT_MODULES = (market, history)
+_PARAMETERS = ("start", "end", "n", "budget", "year", "day", "points")
 
 
 def job_names() -> list[str]:
@@ -28,6 +37,21 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}; choose one of: {', '.join(job_names())}")
 
 
+def run_report(spark, name: str, tables_dir: str, params: dict):
+    """Call the report function ``name`` over the folder's history and coins
+    with the given parameters."""
+    for module in _REPORT_MODULES:
+        report = getattr(module, name, None)
+        if callable(report) and "history" in inspect.signature(report).parameters:
+            accepted = inspect.signature(report).parameters
+            unknown = sorted(set(params) - set(accepted))
+            if unknown:
+                raise SystemExit(f"{name} takes no {', '.join(unknown)}")
+            return report(tables.history(spark, tables_dir), tables.coins(spark, tables_dir),
+                          **params)
+    raise SystemExit(f"{name} takes no report parameters")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="coinlens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -36,9 +60,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    for name in ("start", "end", "day"):
+        parser.add_argument(f"--{name}", help="a date, YYYY-MM-DD")
+    for name in ("n", "budget", "year", "points"):
+        parser.add_argument(f"--{name}", type=int)
     args = parser.parse_args(argv)
+    params = {k: getattr(args, k) for k in _PARAMETERS if getattr(args, k) is not None}
     spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.tables_dir)
+    if params:
+        result = run_report(spark, args.job, args.tables_dir, params)
+    else:
+        result = find_job(args.job)(spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

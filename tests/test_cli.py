@@ -19,3 +19,20 @@ def test_main_writes_the_result(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     main(["excluded_coins", small_dir, "--show", "0", "--out", out])
     assert spark.read.parquet(out).columns == ["id", "name", "reason"]
+
+
+def test_report_parameters_reach_the_report(spark, small_dir, tmp_path):
+    from coinlens import tables
+    from coinlens.plans import market
+    from support import spark_rows
+    out = str(tmp_path / "trends")
+    main(["cap_trends", small_dir, "--start", "2016-01-01", "--end", "2017-12-31", "--n", "3",
+          "--show", "0", "--out", out])
+    expected = market.cap_trends(tables.history(spark, small_dir), tables.coins(spark, small_dir),
+                                 "2016-01-01", "2017-12-31", n=3)
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+
+
+def test_parameters_a_report_does_not_take_are_rejected(spark, small_dir):
+    with pytest.raises(SystemExit):
+        main(["volume_by_month", small_dir, "--n", "3", "--show", "0"])
