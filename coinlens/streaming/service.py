@@ -33,7 +33,8 @@ def start_with_state_partitions(messages: DataFrame, partitions: int | None,
     kept for its lifetime; batch work on a large cluster wants far more
     partitions than the state of a few hundred coins. The setting is changed
     only while the query starts (the query keeps its own copy) and then
-    restored."""
+    restored; start such queries one at a time, since the session setting is
+    shared with other threads."""
     if partitions is None:
         return start()
     conf = messages.sparkSession.conf
