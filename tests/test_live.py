@@ -147,3 +147,15 @@ def test_snapshots_to_swings_equals_swings_of_published_topic(spark, small_dir):
     closed = ticks.agg(F.max("event_time")).first()[0] - dt.timedelta(minutes=1)
     expected = plans.price_swings(ticks, watermark=None).where(F.col("window_end") <= F.lit(closed))
     assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_snapshot_conversion_runs_on_a_stream(spark, small_dir, tmp_path):
+    from coinlens.sources.store import ResultStore, collection_scan
+    from coinlens.streaming.runner import run_until_caught_up
+    from coinlens.tables import glob_of, table_path
+    path = table_path(small_dir, tables.MARKET_SNAPSHOTS)
+    batch = snapshot_to_ticks(spark.read.parquet(path))
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(glob_of(path))
+    store = ResultStore(str(tmp_path / "out"))
+    run_until_caught_up(snapshot_to_ticks(stream), store, "ticks", str(tmp_path / "cp"))
+    assert spark_rows(collection_scan(spark, store, "ticks", batch.schema)) == spark_rows(batch)
