@@ -18,15 +18,17 @@ PLAIN = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
-def word_blocks(data: bytes, block: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
-    """The words between white space, A-Z in lower case, in lists of about
-    ``block`` bytes of text each, so that memory does not grow with the text."""
+def word_blocks(data: bytes, block: int = BLOCK_BYTES, lower: bool = True) -> Iterator[list[bytes]]:
+    """The words between white space, A-Z in lower case if ``lower`` is set, in
+    lists of about ``block`` bytes of text each, so that memory does not grow
+    with the text."""
     start = 0
     while start < len(data):
         end = len(data)
         if start + block < end and (gap := _SPACE.search(data, start + block)):
             end = gap.start()
-        yield data[start:end].lower().split()
+        part = data[start:end]
+        yield (part.lower() if lower else part).split()
         start = end
 
 
