@@ -159,7 +159,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
             cell = np.diag(table)
             gain = (rows.sum(axis=1) - np.diag(rows) + columns.sum(axis=0) - np.diag(columns)
                     + plus(cell + after + before + same) - plus(cell))
-            for margin, more in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
+            for margin, more in ((table.sum(axis=1) + before, after), (table.sum(axis=0) + after, before)):
                 gain -= plus(margin + more.sum() + same) - plus(margin)
             new = 1 + int(np.argmax(gain[1:]))
             if old >= 0 and gain[new] <= gain[old] + 1e-9:

@@ -71,3 +71,19 @@ def test_exchange_finds_words_used_alike():
             pairs[a, b], pairs[b, a] = chance.integers(20, 40, 2)
     own = cm.exchange(pairs, 3)
     assert len(set(own[1:11])) == len(set(own[11:])) == 1 and own[1] != own[11]
+
+
+def test_exchange_leaves_no_better_single_move():
+    plus = lambda x: x * np.log(np.maximum(x, 1))
+    pairs = np.random.default_rng(5).poisson(np.outer(range(1, 16), range(1, 16)) / 9).astype(float)
+
+    def likelihood(own):
+        table = np.eye(4)[own].T @ pairs @ np.eye(4)[own]
+        return plus(table).sum() - plus(table.sum(axis=0)).sum() - plus(table.sum(axis=1)).sum()
+
+    own = cm.exchange(pairs, 4, 50)
+    for unit in range(1, 15):
+        for other in (1, 2, 3):
+            moved = own.copy()
+            moved[unit] = other
+            assert likelihood(moved) <= likelihood(own) + 1e-6
