@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Names the folder for everything that jobs store.
+WORK_DIR = "spark.coinlens.dir"
+
 # Settings every job relies on: UTC event times, adaptive execution with
 # skew-join splitting, and Arrow for the few Python steps.
 SESSION_DEFAULTS = {
@@ -32,24 +35,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, stores and stream checkpoints.
+    """The folder for written tables, stores and stream checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
-    with ``SparkContext.setCheckpointDir``), which every executor can reach.
-    Only a local-mode session without that setting gets a fresh local folder,
-    which is then registered as its checkpoint directory.
+    It is the one named by the setting ``spark.coinlens.dir``, else by
+    ``spark.checkpoint.dir``, and is used as given, so that a later
+    application finds what an earlier one stored. On a cluster every executor
+    must reach it. Only a local session with neither setting gets a fresh
+    folder, which lasts for the session.
     """
-    context = spark_context(spark)
-    root = context.getCheckpointDir() if context is not None else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(WORK_DIR, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        context = spark_context(spark)
         if context is None or not context.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors")
+            raise RuntimeError(f"set {WORK_DIR} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="coinlens-")
-        context.setCheckpointDir(root)
-        root = context.getCheckpointDir() or root
+        spark.conf.set(WORK_DIR, root)
     return root
 
 

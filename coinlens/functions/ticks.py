@@ -14,9 +14,15 @@ TICK_FIELDS = tuple(schemas.TICK_JSON.fieldNames())
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object (``json_object_keys`` is
-    NULL for invalid JSON and for any other JSON value)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one valid JSON object and nothing else
+    (``json_object_keys`` is NULL for invalid JSON and any other value)."""
+    return is_one_json_value(text) & F.json_object_keys(text).isNotNull()
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when no text follows the first JSON value: within brackets it must
+    then be an array of one element."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
@@ -34,7 +40,8 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     one-element array). The optimizer cannot push later filters below a
     generator, so it never re-parses the JSON once per referenced field."""
     schema = StructType([f for f in schemas.TICK_JSON.fields if f.name in fields])
-    parsed = F.from_json(F.col("value").cast("string"), schema)
+    value = F.col("value").cast("string")
+    parsed = F.when(is_one_json_value(value), F.from_json(value, schema))
     raw = messages.select(*keep, F.inline(F.array(parsed)))
     columns = [parse_event_time(F.col("timestamp")).alias("event_time")
                if f == "timestamp" else F.col(f) for f in TICK_FIELDS if f in fields]

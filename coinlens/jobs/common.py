@@ -6,14 +6,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import spark_context, work_root
+from ..config import work_root
 from ..sources.store import ResultStore, collection_overwrite, collection_scan
 
 
 def output_folder(spark: SparkSession, tables_dir: str, label: str) -> str:
     """A folder under the session's shared work folder for one kind of
-    output of one input folder. It is the same on every run, so a rerun
-    replaces what the previous run wrote there."""
+    output of one input folder. It is the same on every run and in every
+    application; each run writes a version of its own there."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark).rstrip('/')}/{label}-{digest}"
 
@@ -38,14 +38,3 @@ def publish(spark: SparkSession, tables_dir: str, df: DataFrame, collection: str
 def sort_result(df: DataFrame, keys: list[str]) -> DataFrame:
     """Ascending sort of a final result by its report keys."""
     return df.orderBy(*keys)
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for the window state of a stream job: the session's shuffle
-    setting, but no more than the cores Spark can run at once. The state of
-    the tick streams is a few windows per coin, so more partitions than cores
-    only add per-partition state-store work to every micro-batch."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    context = spark_context(spark)
-    cores = context.defaultParallelism if context is not None else shuffle
-    return max(1, min(shuffle, cores))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from .. import schemas, tables
 from ..operators.filters import project_columns
@@ -16,6 +17,7 @@ from ..plans import ingest
 from ..sources import archives as arch
 from ..sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from ..sources.store import collection_overwrite, collection_scan
+from ..sources.versions import complete_version, new_version
 from .common import output_folder, store_for
 
 # Run stamp the baseline round trip writes, fixed so that it can be checked.
@@ -53,10 +55,11 @@ def read_trimmed(spark: SparkSession, zone: TrimmedZone) -> tuple[DataFrame, Dat
 
 def trim_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trim the raw tables to their used columns as headed CSV; returns the trimmed history read back."""
-    zone = TrimmedZone(output_folder(spark, tables_dir, "trimmed"))
+    zone = TrimmedZone(new_version(output_folder(spark, tables_dir, "trimmed")))
     raw_coins = tables.read_table(spark, tables_dir, tables.COIN_LISTING)
     raw_history = tables.read_table(spark, tables_dir, tables.PRICE_HISTORY)
     trim_raw_tables(raw_coins, raw_history, zone)
+    complete_version(spark, zone.root)
     return read_trimmed(spark, zone)[1]
 
 
@@ -66,7 +69,7 @@ def build_named_history(history: DataFrame, coins: DataFrame, path: str) -> None
 
 def build_named_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the named history as Parquet and return the stored rows."""
-    path = output_folder(spark, tables_dir, "named-history")
+    path = new_version(output_folder(spark, tables_dir, "named-history"))
     build_named_history(tables.history(spark, tables_dir), tables.coins(spark, tables_dir), path)
     return parquet_scan(spark, path)
 
@@ -87,7 +90,7 @@ def read_named_history(spark: SparkSession, path: str, start=None, end=None) ->
     """Read the year-partitioned named history, optionally for a date range;
     the year predicate prunes partitions, the date predicate is pushed into
     the remaining files."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(StructType([*schemas.NAMED_HISTORY, StructField("year", IntegerType())])).parquet(path)
     if start is not None and end is not None:
         start, end = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
         df = df.where(F.col("year").between(start.year, end.year)
@@ -97,26 +100,27 @@ def read_named_history(spark: SparkSession, path: str, start=None, end=None) ->
 
 def build_named_history_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the named history partitioned by year and return it read back."""
-    path = output_folder(spark, tables_dir, "named-history-by-year")
+    path = new_version(output_folder(spark, tables_dir, "named-history-by-year"))
     build_named_history_by_year(tables.history(spark, tables_dir),
                                 tables.coins(spark, tables_dir), path)
     return read_named_history(spark, path)
 
 
 def baseline_store_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the stored baseline with a fixed run stamp and read it back
-    with the declared baseline schema."""
+    """Store the mean prices with a fixed run stamp, in a collection beside the
+    live baseline, and read them back with the declared baseline schema."""
     store = store_for(spark, tables_dir)
     means = hist.mean_prices(tables.history(spark, tables_dir), tables.coins(spark, tables_dir),
                              at=BASELINE_STAMP)
-    collection_overwrite(means, store, "average_prices")
-    return collection_scan(spark, store, "average_prices", schemas.BASELINE)
+    collection_overwrite(means, store, "average_prices_copy")
+    return collection_scan(spark, store, "average_prices_copy", schemas.BASELINE)
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    zone = output_folder(spark, tables_dir, "raw")
+    zone = new_version(output_folder(spark, tables_dir, "raw"))
     report = arch.land_archives(spark, tables.read_table(spark, tables_dir, tables.RAW_ARCHIVES),
                                 zone)
+    complete_version(spark, zone)
     return zone, report
 
 

@@ -24,7 +24,7 @@ from ..streaming.refresh import publish_baseline_version, start_refreshing_compa
 from ..streaming.runner import AVAILABLE_NOW, rows_dropped_by_watermark, stage_messages, wait
 from ..streaming.service import (start_hourly_price_range, start_live_vs_baseline,
                                  start_price_swings, start_tick_rate)
-from .common import publish, state_partitions, store_for
+from .common import publish, store_for
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +88,8 @@ def stored_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_live_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live ids that match no historical name with a known mean."""
-    return plans.unmatched_live_coins(_messages(spark, tables_dir),
-                                      stored_baseline(spark, tables_dir))
+    means = hist.mean_prices(tables.history(spark, tables_dir), tables.coins(spark, tables_dir))
+    return plans.unmatched_live_coins(_messages(spark, tables_dir), means)
 
 
 def price_swings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +97,7 @@ def price_swings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "price-swings")
     store = ResultStore(f"{run}/store")
     wait(start_price_swings(tables.stream_messages(spark, tables_dir), store,
-                            f"{run}/checkpoint", AVAILABLE_NOW,
-                            state_partitions=state_partitions(spark)))
+                            f"{run}/checkpoint", AVAILABLE_NOW))
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE)
 
 
@@ -112,7 +111,7 @@ def tick_rate_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "tick-rate")
     store = ResultStore(f"{run}/store")
     wait(start_tick_rate(tables.stream_messages(spark, tables_dir), store, f"{run}/checkpoint",
-                         AVAILABLE_NOW, state_partitions=state_partitions(spark)))
+                         AVAILABLE_NOW))
     return collection_scan(spark, store, "tick_rate", schemas.TICK_RATE)
 
 
@@ -121,8 +120,7 @@ def hourly_price_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "hourly-range")
     store = ResultStore(f"{run}/store")
     wait(start_hourly_price_range(tables.stream_messages(spark, tables_dir), store,
-                                  f"{run}/checkpoint", AVAILABLE_NOW,
-                                  state_partitions=state_partitions(spark)))
+                                  f"{run}/checkpoint", AVAILABLE_NOW))
     return collection_scan(spark, store, "hourly_price_range", schemas.HOURLY_PRICE_RANGE)
 
 
@@ -147,7 +145,7 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
     for part in (first, second):
         stage_messages(spark, part, topic)
         query = wait(start_price_swings(file_topic_source(spark, topic), store, checkpoint,
-                                        AVAILABLE_NOW, state_partitions=state_partitions(spark)))
+                                        AVAILABLE_NOW))
         dropped += rows_dropped_by_watermark(query)
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE), dropped
 

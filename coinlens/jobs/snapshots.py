@@ -12,7 +12,6 @@ from ..sources.store import ResultStore, collection_scan
 from ..sources.topic import file_topic_source, topic_publish
 from ..streaming.runner import AVAILABLE_NOW, wait
 from ..streaming.service import start_price_swings
-from .common import state_partitions
 
 
 def _snapshots(spark, tables_dir):
@@ -45,7 +44,7 @@ def snapshots_to_price_swings_job(spark: SparkSession, tables_dir: str) -> DataF
     topic_publish(snapshot_to_ticks(_snapshots(spark, tables_dir)), topic)
     store = ResultStore(f"{run}/store")
     wait(start_price_swings(file_topic_source(spark, topic), store, f"{run}/checkpoint",
-                            AVAILABLE_NOW, state_partitions=state_partitions(spark)))
+                            AVAILABLE_NOW))
     return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE)
 
 

@@ -21,16 +21,16 @@ def join_history_coins(history: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def join_top_members(df: DataFrame, top: DataFrame, key: str = "coin_id") -> DataFrame:
-    """Keep the rows of the chosen coins. ``top`` holds at most N keys, so it
-    is broadcast; a semi join never multiplies rows."""
-    return df.join(F.broadcast(top.select(key)), key, "left_semi")
+    """Keep the rows of the chosen coins; a semi join never multiplies rows.
+    Spark broadcasts ``top`` if it measures small."""
+    return df.join(top.select(key), key, "left_semi")
 
 
 def join_top_flag(df: DataFrame, top: DataFrame, key: str = "coin_id",
                   flag: str = "is_top") -> DataFrame:
     """Left join to the (at most N) top keys, adding a boolean flag column."""
     marked = top.select(key).distinct().withColumn(flag, F.lit(True))
-    return (df.join(F.broadcast(marked), key, "left")
+    return (df.join(marked, key, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 

@@ -60,24 +60,32 @@ def member_kind(name: str) -> str | None:
 # streamed through the task instead of held in memory whole.
 BATCH_ROWS = 20_000
 
+# Only a line feed ends a line. Other carriage returns pass the CSV reader as
+# this character, which Unicode never assigns.
+CARRIAGE_RETURN = "\ufdd0"
+# A field may be as long as the reader can count.
+FIELD_LIMIT = 2 ** 31 - 1
+
 
 def _records(lines) -> tuple[list[str], object]:
     """Header and an iterator of header-keyed records; empty fields are None
     and blank lines are not records."""
-    rows = csv.reader(lines)
+    csv.field_size_limit(FIELD_LIMIT)
+    rows = csv.reader(line[:-2].replace("\r", CARRIAGE_RETURN) + line[-2:] if line.endswith("\r\n")
+                      else line.replace("\r", CARRIAGE_RETURN) for line in lines)
     header = next(rows, [])
 
     def records():
         for row in rows:
             if row:
-                yield {h: (row[i] if i < len(row) and row[i] != "" else None)
+                yield {h: (row[i].replace(CARRIAGE_RETURN, "\r") if i < len(row) and row[i] != "" else None)
                        for i, h in enumerate(header)}
     return header, records()
 
 
 def parse_member(text: str) -> tuple[list[str], list[dict]]:
     """Header and header-keyed records of one CSV member text."""
-    header, records = _records(io.StringIO(text, newline=""))
+    header, records = _records(io.StringIO(text.removeprefix("\ufeff"), newline="\n"))
     return header, list(records)
 
 
@@ -90,7 +98,7 @@ def _member_rows(path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo, kin
         while raw.read(1 << 20):
             pass
     with archive.open(info) as raw:
-        lines = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+        lines = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n")
         header, records = _records(lines)
         count = 0
         for record in records:
@@ -118,7 +126,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         if len(buffer) >= BATCH_ROWS:
                             yield pd.DataFrame(buffer, columns=UNPACKED.fieldNames())
                             buffer = []
-                except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, EOFError):
+                except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, EOFError, csv.Error):
                     continue
     if buffer:
         yield pd.DataFrame(buffer, columns=UNPACKED.fieldNames())
@@ -144,7 +152,7 @@ def land_archives(spark: SparkSession, archives: DataFrame, raw_zone: str) -> Da
     take their columns from the members' headers."""
     members_path = f"{raw_zone.rstrip('/')}/members"
     unpack_archives(archives).write.mode("overwrite").partitionBy("kind").parquet(members_path)
-    unpacked = spark.read.parquet(members_path)
+    unpacked = spark.read.schema(UNPACKED).parquet(members_path)
     summaries = unpacked.where(~F.col("is_record"))
     headers = (summaries.select("kind", F.explode("header").alias("column"))
                .distinct().collect())

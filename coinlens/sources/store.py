@@ -4,18 +4,20 @@ A store is a Spark data source format plus its location: ``parquet`` or
 ``json`` under a folder, or a document database connector such as
 ``mongodb`` (``location`` is then the database name and ``options`` hold the
 connection settings). Batch reports replace a collection whole; live queries
-append micro-batches to one.
+append micro-batches to one. In a folder, a replaced collection keeps its earlier
+runs, since someone may still be reading them; remove old ones when none is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from .versions import exists, new_version, newest_version
+
 FILE_FORMATS = ("parquet", "json", "orc")
 
 
@@ -33,19 +35,24 @@ class ResultStore:
 
 def collection_overwrite(df: DataFrame, store: ResultStore, name: str) -> None:
     """Replace the named collection whole with ``df``."""
-    (df.write.format(store.format).mode("overwrite").options(**store.options)
-     .options(**store._target(name)).save())
+    target = store._target(name)
+    if "path" in target:
+        df.write.format(store.format).options(**store.options).save(new_version(target["path"]))
+        return
+    df.write.format(store.format).mode("overwrite").options(**store.options).options(**target).save()
 
 
 def collection_scan(spark: SparkSession, store: ResultStore, name: str,
                     schema: StructType) -> DataFrame:
     """Read a collection with a declared schema; a missing or empty
     collection gives zero rows of that schema instead of an error."""
-    try:
-        df = (spark.read.format(store.format).schema(schema).options(**store.options)
-              .options(**store._target(name)).load())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    target = store._target(name)
+    if "path" in target:
+        target["path"] = newest_version(spark, target["path"]) or target["path"]
+        if not exists(spark, target["path"]):
+            return spark.createDataFrame([], schema)
+    df = (spark.read.format(store.format).schema(schema).options(**store.options)
+          .options(**target).load())
     return df.select(*schema.fieldNames())
 
 

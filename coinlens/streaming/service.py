@@ -5,12 +5,15 @@
 stream in tests. Each function starts the query and returns it without
 blocking; the checkpoint keeps offsets and window state, so restarting with
 the same checkpoint resumes where the previous run stopped.
+
+Window state has as many partitions as ``spark.sql.shuffle.partitions`` of the
+session says when the checkpoint is first made, and keeps them. To size it apart
+from batch work, read ``messages`` in a session of its own
+(``spark.newSession()``) with its own setting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,38 +27,11 @@ TICK_RATE = "tick_rate"
 HOURLY_PRICE_RANGE = "hourly_price_range"
 
 
-def start_with_state_partitions(messages: DataFrame, partitions: int | None,
-                                start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query whose stateful operators use ``partitions`` partitions.
-
-    A stream's state partition count is taken from
-    ``spark.sql.shuffle.partitions`` when its checkpoint is first created and
-    kept for its lifetime; batch work on a large cluster wants far more
-    partitions than the state of a few hundred coins. The setting is changed
-    only while the query starts (the query keeps its own copy) and then
-    restored; start such queries one at a time, since the session setting is
-    shared with other threads."""
-    if partitions is None:
-        return start()
-    conf = messages.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
-
-
 def start_price_swings(messages: DataFrame, store: ResultStore, checkpoint: str,
-                       trigger: dict | None = None, collection: str = PRICE_CHANGE,
-                       state_partitions: int | None = None) -> StreamingQuery:
-    """Append each closed five-minute window's price swing to ``collection``.
-    ``state_partitions`` sizes the window state on a first start (default:
-    the session's shuffle partitions)."""
+                       trigger: dict | None = None, collection: str = PRICE_CHANGE) -> StreamingQuery:
+    """Append each closed five-minute window's price swing to ``collection``."""
     swings = live.price_swings(live.stream_ticks(messages, SWING_FIELDS))
-    return start_with_state_partitions(
-        messages, state_partitions,
-        lambda: collection_append(swings, store, collection, checkpoint, trigger))
+    return collection_append(swings, store, collection, checkpoint, trigger)
 
 
 def start_live_vs_baseline(messages: DataFrame, baseline: DataFrame, store: ResultStore,
@@ -72,22 +48,16 @@ def start_live_vs_baseline(messages: DataFrame, baseline: DataFrame, store: Resu
 
 
 def start_tick_rate(messages: DataFrame, store: ResultStore, checkpoint: str,
-                    trigger: dict | None = None, collection: str = TICK_RATE,
-                    state_partitions: int | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, collection: str = TICK_RATE) -> StreamingQuery:
     """Append the tick count of each closed sliding window, all coins
     together, to ``collection``."""
     counts = live.tick_rate(live.stream_ticks(messages, RATE_FIELDS))
-    return start_with_state_partitions(
-        messages, state_partitions,
-        lambda: collection_append(counts, store, collection, checkpoint, trigger))
+    return collection_append(counts, store, collection, checkpoint, trigger)
 
 
 def start_hourly_price_range(messages: DataFrame, store: ResultStore, checkpoint: str,
-                             trigger: dict | None = None, collection: str = HOURLY_PRICE_RANGE,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, collection: str = HOURLY_PRICE_RANGE) -> StreamingQuery:
     """Append each coin's low, high and tick count per closed UTC hour to
     ``collection``."""
     ranges = live.hourly_price_range(live.stream_ticks(messages, RANGE_FIELDS))
-    return start_with_state_partitions(
-        messages, state_partitions,
-        lambda: collection_append(ranges, store, collection, checkpoint, trigger))
+    return collection_append(ranges, store, collection, checkpoint, trigger)
