@@ -24,6 +24,9 @@ PHRASES = {
 GRAM = 4
 #: Word runs sent on at once.
 FLUSH = 500_000
+#: Up to so many places in the notices are sent to every executor (about 50 MB);
+#: more are joined by a shuffle.
+SENT_PLACES = 1_000_000
 #: Stands for a document itself among the hashes of its word runs.
 DOCUMENT = 0
 
@@ -90,7 +93,8 @@ def _places(spark: SparkSession, notices: list[tuple[str, str]], gram: int) -> D
         hashes = [int(x) for part in shingle_hashes(word_blocks(text.encode().translate(PLAIN)), gram)
                   for x in part.view(np.int64)]
         rows += [(h, number, label, len(hashes), place) for place, h in enumerate(hashes)]
-    return spark.createDataFrame(rows, "gram long, notice int, label string, runs int, place int")
+    places = spark.createDataFrame(rows, "gram long, notice int, label string, runs int, place int")
+    return F.broadcast(places) if len(rows) <= SENT_PLACES else places
 
 
 def _gram_batches(batches: Iterator[pa.RecordBatch], gram: int, id_col: str,
