@@ -49,6 +49,9 @@ def run_report(spark, name: str, tables_dir: str, params: dict):
                 raise SystemExit(f"{name} takes no {', '.join(unknown)}")
             return report(tables.history(spark, tables_dir), tables.coins(spark, tables_dir),
                           **params)
+    job = find_job(name)
+    if set(params) <= set(inspect.signature(job).parameters):
+        return job(spark, tables_dir, **params)
     raise SystemExit(f"{name} takes no report parameters")
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import tables
 from ..plans import history as hist
 from ..plans import market
-from ..plans.refresh import refresh_reports
+from ..plans import moves
+from ..plans.bridge import baseline_freshness
+from ..plans.refresh import publish_reports_for_range, refresh_reports
 from .common import publish, store_for
 
 
@@ -150,3 +152,28 @@ def coin_daily_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day price change per coin over the latest-row history."""
     return hist.coin_daily_returns(tables.read_table(spark, tables_dir, tables.PRICE_HISTORY),
                                    tables.coins(spark, tables_dir))
+
+
+def coin_drawdowns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's deepest fall from a peak, and when it recovered."""
+    return moves.coin_drawdowns(tables.read_table(spark, tables_dir, tables.PRICE_HISTORY),
+                                tables.coins(spark, tables_dir))
+
+
+def market_beta_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each coin's daily returns go with the market's."""
+    return moves.market_beta(tables.read_table(spark, tables_dir, tables.PRICE_HISTORY),
+                             tables.coins(spark, tables_dir))
+
+
+def baseline_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the stored baseline lags behind each coin's newest day."""
+    return baseline_freshness(tables.read_table(spark, tables_dir, tables.STORED_BASELINES),
+                              *_inputs(spark, tables_dir))
+
+
+def publish_reports_for_range_job(spark: SparkSession, tables_dir: str, start="2013-05-05",
+                                  end="2021-06-30", n: int = 10, year: int = 2021) -> DataFrame:
+    """Publish four reports for a range of dates and return the stored values."""
+    return publish_reports_for_range(spark, *_inputs(spark, tables_dir), store_for(spark, tables_dir),
+                                     start, end, n, year)

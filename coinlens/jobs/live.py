@@ -17,6 +17,7 @@ from .. import schemas, tables
 from ..config import run_folder
 from ..operators.quantiles import median_instant
 from ..plans import history as hist
+from ..plans import bridge
 from ..plans import live as plans
 from ..sources.store import ResultStore, collection_overwrite, collection_scan
 from ..sources.topic import file_topic_source
@@ -205,3 +206,19 @@ def live_vs_baseline_refresh_job(spark: SparkSession, tables_dir: str) -> DataFr
                                             sink, f"{run}/checkpoint", {"availableNow": True})
         query.awaitTermination()
     return spark.read.parquet(sink).drop("batch_id")
+
+
+def coin_crosswalk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live ids with the listed coins whose names give that slug."""
+    return bridge.coin_crosswalk(_messages(spark, tables_dir), tables.coins(spark, tables_dir))
+
+
+def live_days_to_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's days as history rows; the history extended by them is stored
+    as ``price_history``, replacing the earlier one."""
+    days = bridge.live_days_to_history(_messages(spark, tables_dir), tables.coins(spark, tables_dir))
+    store = store_for(spark, tables_dir)
+    collection_overwrite(days, store, "live_days")
+    days = collection_scan(spark, store, "live_days", schemas.HISTORY)
+    collection_overwrite(bridge.extended_history(tables.history(spark, tables_dir), days), store, "price_history")
+    return days

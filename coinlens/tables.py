@@ -16,6 +16,7 @@ PRICE_HISTORY = "price_history"
 TICK_MESSAGES = "tick_messages"
 MARKET_SNAPSHOTS = "market_snapshots"
 RAW_ARCHIVES = "raw_archives"
+STORED_BASELINES = "stored_baselines"
 
 
 def table_path(root: str, name: str) -> str:
