@@ -1,9 +1,7 @@
 import os
-import sys
 
-import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+import pytest
 
 import corpus_pipeline as cp
 
