@@ -1,6 +1,5 @@
 import os
 
-
 import pytest
 
 import corpus_pipeline as cp
