@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from .. import schemas
 from .columns import parse_event_time
@@ -13,36 +13,40 @@ from .columns import parse_event_time
 TICK_FIELDS = tuple(schemas.TICK_JSON.fieldNames())
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object and nothing else
-    (``json_object_keys`` is NULL for invalid JSON and any other value)."""
-    return is_one_json_value(text) & F.json_object_keys(text).isNotNull()
+# Marks the end of a value while it is parsed.
+_END = " end of value "
 
 
 def is_one_json_value(text: Column) -> Column:
-    """True when no text follows the first JSON value: within brackets it must
-    then be an array of one element."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """True when the text is one JSON value and nothing else: then it fills an
+    array alone, and two places together with another value."""
+    length = lambda after: F.json_array_length(F.concat(F.lit("["), text, F.lit(f"{after}]")))
+    return F.coalesce((length("") == 1) & (length(",0") == 2), F.lit(False))
 
 
 def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
-                 fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
+                 fields: tuple[str, ...] = TICK_FIELDS, valid: str | None = None) -> DataFrame:
     """One row per message: ``keep`` columns, event_time and the tick
     fields. Missing fields and JSON nulls give NULL, unknown fields are
     ignored, text comes back with JSON escapes resolved, and a value that is
-    not a valid JSON object gives NULL in all of them (``from_json`` returns
-    no fields for a malformed record).
+    not a valid JSON object, with nothing after it, gives NULL in all of them.
 
     ``fields`` names the tick fields a query needs (all six by default);
-    converting fewer fields makes the parse cheaper.
+    converting fewer fields makes the parse cheaper. ``valid`` names a column
+    to add that tells whether the value is such an object.
 
-    The parsed struct is unpacked by a generator (``inline`` of a
-    one-element array). The optimizer cannot push later filters below a
+    The value is parsed once, as an array of it and an end mark: text after the
+    object leaves no mark in second place. The parsed array goes through a
+    generator (``explode``). The optimizer cannot push later filters below a
     generator, so it never re-parses the JSON once per referenced field."""
-    schema = StructType([f for f in schemas.TICK_JSON.fields if f.name in fields])
-    value = F.col("value").cast("string")
-    parsed = F.when(is_one_json_value(value), F.from_json(value, schema))
-    raw = messages.select(*keep, F.inline(F.array(parsed)))
-    columns = [parse_event_time(F.col("timestamp")).alias("event_time")
-               if f == "timestamp" else F.col(f) for f in TICK_FIELDS if f in fields]
-    return raw.select(*keep, *columns)
+    own = [f for f in schemas.TICK_JSON.fields if f.name in fields]
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{_END}":true}}]'))
+    items = F.from_json(text, ArrayType(StructType([*own, StructField(_END, BooleanType())])))
+
+    rows = messages.select(*keep, F.explode(F.array(items)).alias("_items"))
+    tick = F.get("_items", F.lit(0))
+    sound = F.coalesce((F.size("_items") == 2) & F.get("_items", F.lit(1))[_END] & tick.isNotNull(), F.lit(False))
+    found = {f.name: F.when(sound, tick[f.name]) for f in own}
+    columns = [parse_event_time(column).alias("event_time") if name == "timestamp" else column.alias(name)
+               for name, column in found.items()]
+    return rows.select(*keep, *columns, *([sound.alias(valid)] if valid else []))

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from .. import schemas, tables
 from ..config import run_folder
 from ..operators.quantiles import median_instant
+from ..functions.ticks import decode_ticks
 from ..plans import history as hist
 from ..plans import bridge
 from ..plans import live as plans
 from ..sources.store import ResultStore, collection_overwrite, collection_scan
 from ..sources.topic import file_topic_source
+from ..streaming.board import start_market_board
 from ..streaming.refresh import publish_baseline_version, start_refreshing_comparison
-from ..streaming.runner import AVAILABLE_NOW, rows_dropped_by_watermark, stage_messages, wait
+from ..streaming.runner import AVAILABLE_NOW, reached_watermark, stage_messages, wait
 from ..streaming.service import (start_hourly_price_range, start_live_vs_baseline,
                                  start_price_swings, start_tick_rate)
 from .common import publish, store_for
@@ -138,24 +140,27 @@ def price_swings_in_two_runs(spark: SparkSession, messages: DataFrame,
                              cut: dt.datetime | None = None):
     """Run the swings stream twice on one checkpoint: first over the
     messages before the cut, then, resuming, over the rest. Returns all
-    emitted windows and the number of ticks the watermark dropped."""
+    emitted windows, and how many ticks of the second run the watermark of the
+    first kept out of some or all of their windows (see ``ticks_behind``)."""
     run = run_folder(spark, "price-swings-restart")
     topic, store, checkpoint = f"{run}/topic", ResultStore(f"{run}/store"), f"{run}/checkpoint"
     first, second, _ = split_runs(messages, cut)
-    dropped = 0
     for part in (first, second):
         stage_messages(spark, part, topic)
         query = wait(start_price_swings(file_topic_source(spark, topic), store, checkpoint,
                                         AVAILABLE_NOW))
-        dropped += rows_dropped_by_watermark(query)
-    return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE), dropped
+        if part is first:
+            watermark = reached_watermark(query)
+    behind = plans.ticks_behind(decode_ticks(second, keep=(), fields=("timestamp",)), watermark).first()
+    return collection_scan(spark, store, "price_change", schemas.PRICE_CHANGE), behind
 
 
 def price_swings_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The swing stream stopped at the median receive time and resumed; the
-    number of tick rows the watermark dropped over both runs is logged."""
-    result, dropped = price_swings_in_two_runs(spark, _messages(spark, tables_dir))
-    log.info("price swings restart: %d tick rows dropped by the watermark", dropped)
+    numbers of ticks that the watermark dropped are logged."""
+    result, behind = price_swings_in_two_runs(spark, _messages(spark, tables_dir))
+    log.warning("price swings restart: the watermark dropped %d ticks from closed windows, %d of them from all",
+                behind.late, behind.lost)
     return result
 
 
@@ -208,6 +213,15 @@ def live_vs_baseline_refresh_job(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(sink).drop("batch_id")
 
 
+def live_market_board_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The board of live coins after all messages of the topic."""
+    run = run_folder(spark, "market-board")
+    store = ResultStore(f"{run}/store")
+    wait(start_market_board(tables.stream_messages(spark, tables_dir), store, f"{run}/state",
+                            f"{run}/checkpoint", AVAILABLE_NOW))
+    return collection_scan(spark, store, "live_market_board", schemas.LIVE_MARKET_BOARD)
+
+
 def coin_crosswalk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live ids with the listed coins whose names give that slug."""
     return bridge.coin_crosswalk(_messages(spark, tables_dir), tables.coins(spark, tables_dir))

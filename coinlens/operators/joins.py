@@ -3,8 +3,7 @@
 Dimension joins are written as plain equi-joins: Spark broadcasts the coin
 side when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
 and otherwise shuffles both sides, with adaptive skew-join splitting for a hot
-coin. Explicit broadcasts are kept for sides whose size is bounded by a
-parameter (the top N coins, the sampled dates of a date range).
+coin.
 """
 
 from __future__ import annotations
@@ -34,12 +33,6 @@ def join_top_flag(df: DataFrame, top: DataFrame, key: str = "coin_id",
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def join_sampled_dates(df: DataFrame, dates: DataFrame, column: str = "date") -> DataFrame:
-    """Keep rows on sampled dates. The sample has at most one row per day of
-    the requested date range, so broadcasting it is bounded."""
-    return df.join(F.broadcast(dates.select(column)), column, "left_semi")
-
-
 def salted_equi_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: Column,
                      salts: int = 16, how: str = "inner") -> DataFrame:
     """Equi-join that spreads each key of ``big`` over ``salts`` partitions.

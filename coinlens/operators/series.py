@@ -45,23 +45,15 @@ def downsample_per_series(rows: DataFrame, series: str, order: list[str],
             .select(*output))
 
 
-def date_positions(dates: DataFrame, column: str = "date") -> DataFrame:
-    """Number the distinct dates 0, 1, ... and attach their count D.
+def sample_shared_dates(per_date: DataFrame, points: float, column: str = "date") -> DataFrame:
+    """Keep the rows of every k-th date, from the first, with
+    k = max(trunc(D / points), 1) for D dates.
 
-    The input holds one row per day of a bounded date range, so the global
-    window runs over at most that many rows."""
-    distinct = dates.select(column).distinct()
-    ordered = Window.orderBy(column)
-    return (distinct.withColumn("_pos", F.row_number().over(ordered) - 1)
-            .withColumn("_dates", F.count(F.lit(1)).over(Window.partitionBy())))
-
-
-def sample_shared_dates(dates: DataFrame, points: float, column: str = "date") -> DataFrame:
-    """Keep every k-th observed date, from the first, with
-    k = max(trunc(D / points), 1) for D distinct dates."""
-    positioned = date_positions(dates, column)
-    stride = shared_stride(F.col("_dates"), points)
-    return positioned.where(F.col("_pos") % stride == 0).select(column)
+    ``per_date`` holds one row per date of a bounded date range, so its dates
+    can be numbered in place: the input is read once and nothing is joined."""
+    ordered = per_date.withColumn("_pos", F.row_number().over(Window.orderBy(column)) - 1)
+    counted = ordered.withColumn("_dates", F.count(F.lit(1)).over(Window.partitionBy()))
+    return counted.where(F.col("_pos") % shared_stride(F.col("_dates"), points) == 0).drop("_pos", "_dates")
 
 
 def rank_within(df: DataFrame, partition: str, value: str, name: str = "rank") -> DataFrame:
@@ -72,18 +64,28 @@ def rank_within(df: DataFrame, partition: str, value: str, name: str = "rank") -
 
 
 def rank_by_value_counts(df: DataFrame, partition: str, value: str,
-                         name: str = "rank") -> DataFrame:
+                         name: str = "rank", ranges: int = 100) -> DataFrame:
     """The same rank as ``rank_within``, for partitions that may be large.
 
-    Rows are counted per distinct (partition, value) first; the window runs
-    over those counts only (a running sum of the counts of larger values),
-    and the ranks are joined back on (partition, value), a join that spreads
-    one busy partition over many tasks by value."""
+    Rows are first counted per distinct (partition, value). A quantile sketch
+    then cuts the values of each partition into ``ranges`` of about equal size.
+    A rank is the number of rows in higher ranges plus those with larger values
+    in its own, so a window never holds more than one range; ranks are joined
+    back on (partition, value). NULL values come last."""
     counts = df.groupBy(partition, value).agg(F.count(F.lit(1)).alias("_n"))
-    larger = (Window.partitionBy(partition).orderBy(F.col(value).desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(F.col(partition).alias("_p"), F.col(value).alias("_v"),
-                          (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1)
-                          .cast("int").alias(name))
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = counts.groupBy(F.col(partition).alias("_c")).agg(F.percentile_approx(value, shares).alias("_cuts"))
+    higher = F.size(F.filter("_cuts", lambda cut: cut > F.col(value)))
+    placed = counts.join(cuts, F.col(partition) == F.col("_c")).select(
+        F.col(partition).alias("_p"), F.col(value).alias("_v"), "_n",
+        F.when(F.col(value).isNull(), ranges).otherwise(higher).alias("_range"))
+    before = lambda window: F.coalesce(
+        F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = placed.groupBy("_p", "_range").agg(F.sum("_n").alias("_n"))
+    offsets = totals.select("_p", "_range", before(Window.partitionBy("_p").orderBy("_range")).alias("_offset"))
+    within = placed.withColumn("_before", before(
+        Window.partitionBy("_p", "_range").orderBy(F.col("_v").desc())))
+    ranks = within.join(offsets, ["_p", "_range"]).select(
+        "_p", "_v", (F.col("_offset") + F.col("_before") + 1).cast("int").alias(name))
     joined = df.join(ranks, (df[partition] == ranks["_p"]) & df[value].eqNullSafe(ranks["_v"]))
     return joined.drop("_p", "_v")

@@ -4,11 +4,13 @@ the whole history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import fold_case, market_cap, range_pct
-from ..functions.ticks import decode_ticks, is_json_object
+from ..functions.ticks import decode_ticks
 
 # Tick fields each live query reads.
 SWING_FIELDS = ("timestamp", "id", "name", "current_price", "circulating_supply")
@@ -30,10 +32,8 @@ def decoded_ticks(messages: DataFrame) -> DataFrame:
 def tick_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot take part in live analytics, with the first
     failing check: invalid_json, missing_id, bad_timestamp."""
-    text = F.col("value").cast("string")
-    decoded = decode_ticks(messages.withColumn("_object", is_json_object(text)),
-                           keep=("partition", "offset", "value", "_object"),
-                           fields=("timestamp", "id"))
+    decoded = decode_ticks(messages, keep=("partition", "offset", "value"),
+                           fields=("timestamp", "id"), valid="_object")
     reason = (F.when(~F.col("_object"), F.lit("invalid_json"))
               .when(F.col("id").isNull(), F.lit("missing_id"))
               .when(F.col("event_time").isNull(), F.lit("bad_timestamp")))
@@ -63,34 +63,53 @@ def received_ticks(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "_received", "id", "event_time"))
 
 
-def late_tick_report(messages: DataFrame, delay_seconds: int = 60,
-                     bucket_seconds: int = 60) -> DataFrame:
+def late_tick_report(messages: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Ticks whose event time is more than ``delay_seconds`` behind the
     largest event time of all messages received strictly before them (by
     broker time, partition, offset)."""
-    return late_ticks(received_ticks(messages), delay_seconds, bucket_seconds)
+    return late_ticks(received_ticks(messages), delay_seconds)
+
+
+# Lengths of the periods that late_ticks compares, in microseconds: a
+# millisecond, a second and an hour.
+_PERIODS = (1_000, 1_000_000, 3_600_000_000)
 
 
-def late_ticks(ticks: DataFrame, delay_seconds: int = 60, bucket_seconds: int = 60) -> DataFrame:
+def late_ticks(ticks: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """The late-tick rule over ``received_ticks`` rows.
 
-    The running maximum is computed without a global window: per receive
-    bucket (a minute of broker time) the maximum event time is aggregated,
-    a prefix maximum runs over the buckets (one row per minute of the feed),
-    and a window partitioned by bucket finishes the running maximum inside
-    each bucket. The rows feed two branches (bucket maxima and the rows
-    themselves); both read the topic."""
-    ticks = ticks.withColumn(
-        "_bucket", F.floor(F.unix_micros("_received") / (bucket_seconds * 10**6)))
-    per_bucket = ticks.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier_buckets)
-                              .alias("_prior_max"))
-    earlier_rows = (Window.partitionBy("_bucket").orderBy("_received", "partition", "offset")
+    No window holds the whole feed or a busy minute. The running maximum of a
+    tick is the largest of four: over the earlier ticks of its millisecond, the
+    earlier milliseconds of its second, the earlier seconds of its hour, and the
+    earlier hours. Ticks are shuffled once, by millisecond; their maxima are
+    taken from structs of all columns so that both uses read that shuffle."""
+    # Never NULL, or the joins below would add filters that keep Spark from
+    # sharing the shuffle.
+    start = lambda time, length: F.coalesce(F.floor(time / F.lit(length)) * F.lit(length), F.lit(0))
+    ticks = ticks.withColumn("_period0", start(F.unix_micros("_received"), _PERIODS[0])).repartition("_period0")
+    latest = F.max(F.struct("event_time", "partition", "offset", "_received", "id"))["event_time"]
+    level = ticks.groupBy("_period0").agg(latest.alias("_max"))
+    levels = []
+    for number, length in enumerate(_PERIODS[1:], 1):
+        level = level.withColumn(f"_period{number}", start(F.col(f"_period{number - 1}"), length))
+        levels.append(level)
+        level = level.groupBy(f"_period{number}").agg(F.max("_max").alias("_max"))
+
+    def before(group: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_max").over(earlier)
+
+    top = len(levels)
+    prior = level.select(f"_period{top}", before([], f"_period{top}").alias("_prior"))
+    for number in range(top - 1, -1, -1):
+        group = f"_period{number + 1}"
+        own = levels[number].withColumn("_own", before([group], f"_period{number}"))
+        prior = own.join(prior, group).select(
+            f"_period{number}", F.greatest("_own", "_prior").alias("_prior"))
+    earlier_rows = (Window.partitionBy("_period0").orderBy("_received", "partition", "offset")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    with_max = (ticks.withColumn("_in_bucket_max", F.max("event_time").over(earlier_rows))
-                .join(prior, "_bucket")
-                .withColumn("_m", F.greatest(F.col("_prior_max"), F.col("_in_bucket_max"))))
+    with_max = (ticks.withColumn("_own", F.max("event_time").over(earlier_rows))
+                .join(prior, "_period0").withColumn("_m", F.greatest("_own", "_prior")))
     late = with_max.where(F.col("event_time") <
                           F.col("_m") - F.make_dt_interval(secs=F.lit(delay_seconds)))
     return late.select("partition", "offset", "id", "event_time",
@@ -163,6 +182,18 @@ def price_swings(ticks: DataFrame, size: str = SWING_WINDOW, slide: str = SWING_
         market_cap("max_price", "_peak_supply").alias("market_cap"))
 
 
+def ticks_behind(ticks: DataFrame, watermark: dt.datetime, size: str = SWING_WINDOW,
+                 slide: str = SWING_SLIDE) -> DataFrame:
+    """How many ticks come after windows of theirs were closed by a watermark:
+    ``late`` ones miss at least one window, and ``lost`` ones miss all. ``size``
+    is a multiple of ``slide``."""
+    step = F.window("event_time", slide)
+    rows = ticks.where(F.col("event_time").isNotNull()).select(
+        step["end"].alias("first_end"), (step["start"] + F.expr(f"interval {size}")).alias("last_end"))
+    closed = lambda end: F.count_if(F.col(end) <= F.lit(watermark).cast("timestamp"))
+    return rows.agg(closed("first_end").alias("late"), closed("last_end").alias("lost"))
+
+
 def price_swings_batch(messages: DataFrame) -> DataFrame:
     """Sliding-window swings over the whole tick history, with no watermark:
     every window holding a tick with an event time."""

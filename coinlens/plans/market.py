@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (eligible_name, market_cap, series_stride, share_pct,
-                                 zero_if_null)
+                                 shared_stride, zero_if_null)
 from ..operators.filters import as_date, filter_date_range, filter_on_date, label_top_or_others
-from ..operators.joins import join_sampled_dates, join_top_flag, join_top_members
+from ..operators.joins import join_top_flag, join_top_members
 from ..operators.series import (downsample_per_series, rank_by_value_counts, rank_within,
                                 sample_shared_dates)
 from ..operators.topk import top_by_total, top_on_date, validate_count
@@ -139,9 +139,8 @@ def market_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=
     (date, label) and downsampled to a shared set of dates.
 
     Plan: partial aggregates to (date, coin) and then (date, label);
-    everything after works on at most days x (N + 1) rows, with no cross
-    join: the label set rides along as an array and is exploded per kept
-    date."""
+    everything after works on one row per day, which holds the day's labels.
+    A kept day is expanded to all labels, so there is no cross join."""
     n = validate_count(n, 0)
     base = zero_filled_base(history, coins, start, end)
     # One aggregate per (date, coin) feeds both the top-N totals and the
@@ -157,20 +156,19 @@ def market_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=
     labelled = flagged.withColumn("label", label_top_or_others(F.col("is_top"), F.col("name"),
                                                                OTHERS))
     per_label = labelled.groupBy("date", "label").agg(F.sum("mc").alias("label_mc"))
-    everywhere = Window.partitionBy()
-    per_day = Window.partitionBy("date")
-    shares = (per_label
-              .withColumn("Percentage", share_pct("label_mc", F.sum("label_mc").over(per_day)))
-              .withColumn("_labels", F.collect_set("label").over(everywhere)))
-    kept_dates = sample_shared_dates(per_label, float(budget) / (n + 1))
-    kept = join_sampled_dates(shares, kept_dates)
-    per_kept_day = kept.groupBy("date").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "Percentage"))).alias("_pct"),
-        F.first("_labels").alias("_labels"))
-    grid = per_kept_day.select("date", "_pct", F.explode("_labels").alias("label"))
+    # The dates and labels that occur are one short row. It is made of all
+    # columns, so that it reads the same shuffled rows as the rest.
+    seen = per_label.agg(F.struct(
+        F.array_sort(F.collect_set("date")).alias("dates"), F.collect_set("label").alias("labels"),
+        F.sum("label_mc").alias("total")).alias("seen")).scalar()
+    per_day = per_label.groupBy("date").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "label_mc"))).alias("_mc"),
+        F.sum("label_mc").alias("_total"))
+    stride = shared_stride(F.size(seen["dates"]), float(budget) / (n + 1))
+    kept = (F.array_position(seen["dates"], F.col("date")) - 1) % stride == 0
+    grid = per_day.select("date", "_mc", "_total", F.explode(F.when(kept, seen["labels"])).alias("label"))
     return grid.select("date", "label",
-                       F.coalesce(F.element_at("_pct", F.col("label")), F.lit(0.0))
-                       .alias("Percentage"))
+                       share_pct(F.element_at("_mc", F.col("label")), "_total").alias("Percentage"))
 
 
 def rank_race(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
@@ -184,17 +182,18 @@ def rank_race(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DEF
     base = zero_filled_base(history, coins, start, end)
     cohort = top_on_date(filter_on_date(base, start), n, position=None)
     members = join_top_members(base, cohort)
-    kept_dates = sample_shared_dates(members, float(budget) / n)
-    kept = join_sampled_dates(members, kept_dates)
-    return rank_within(kept, "date", "mc").select("date", "name", "mc", "rank")
+    copies = members.groupBy("date", "name", "mc").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    per_day = copies.groupBy("date").agg(F.collect_list(F.struct("name", "mc", "copies")).alias("rows"))
+    kept = sample_shared_dates(per_day, float(budget) / n).select("date", F.inline("rows"))
+    rows = kept.select("date", "name", "mc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return rank_within(rows, "date", "mc").select("date", "name", "mc", "rank")
 
 
 def market_cap_chart(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
                      end=DEFAULT_END, budget: int = DEFAULT_BUDGET) -> DataFrame:
     """Daily total cap downsampled with k = max(trunc(D / B), 1)."""
     totals = daily_market_cap(history, coins, start, end)
-    kept_dates = sample_shared_dates(totals, float(budget))
-    return join_sampled_dates(totals, kept_dates).select("date", "total_mc")
+    return sample_shared_dates(totals, float(budget)).select("date", "total_mc")
 
 
 def price_chart_points(history: DataFrame, coins: DataFrame, start=DEFAULT_START,

@@ -67,3 +67,8 @@ HOURLY_PRICE_RANGE = _struct(("id", StringType()), ("name", StringType()),
                              ("window_start", TimestampType()), ("window_end", TimestampType()),
                              ("min_price", DoubleType()), ("max_price", DoubleType()),
                              ("ticks", LongType()))
+
+# One row per live coin, the live_market_board collection.
+LIVE_MARKET_BOARD = _struct(("id", StringType()), ("name", StringType()), ("event_time", TimestampType()),
+                            ("current_price", DoubleType()), ("market_cap", DoubleType()),
+                            ("cap_rank", IntegerType()), ("change_1h_pct", DoubleType()))

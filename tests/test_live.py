@@ -82,7 +82,7 @@ def test_median_instant_is_exact(spark, small_dir):
 def test_swings_restart_keeps_closed_windows_of_run_one(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     msgs = tables.messages(spark, tables_dir)
-    result, dropped = live.price_swings_in_two_runs(spark, msgs)
+    result, behind = live.price_swings_in_two_runs(spark, msgs)
     rows = result.collect()
     keys = [(r.id, r.name, r.window_start) for r in rows]
     assert len(keys) == len(set(keys))
@@ -99,7 +99,10 @@ def test_swings_restart_keeps_closed_windows_of_run_one(spark, data_root, folder
         .where((F.col("window_end") > F.lit(w1)) & (F.col("window_end") <= F.lit(w2)))
     emitted_two = result.where(F.col("window_end") > F.lit(w1))
     assert spark_rows(emitted_two) == spark_rows(run_two)
-    assert dropped >= 0
+    closed = lambda minutes: sum(
+        r.event_time is not None and r.event_time.replace(second=0, microsecond=0) + dt.timedelta(minutes=minutes) <= w1
+        for r in decode_ticks(second).collect())
+    assert (behind.late, behind.lost) == (closed(1), closed(5))
 
 
 def test_live_restart_equals_single_run(spark, small_dir):

@@ -64,11 +64,35 @@ def test_downsampling_equals_row_numbering(spark, odd_dir):
     assert spark_rows(got) == spark_rows(expected)
 
 
-@pytest.mark.parametrize("report", [market.market_share, market.daily_cap_share])
-def test_share_reports_read_history_once(spark, small_dir, report):
-    df = report(*inputs(spark, small_dir))
+def scans(df, column):
+    """How many scans of the executed plan read a column."""
     df.collect()
-    assert "ReusedExchange" in plan_text(df)
+    found, initial = 0, None
+    for line in plan_text(df).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if initial is not None and depth >= initial:
+            continue
+        initial = depth if "== Initial Plan ==" in line else None
+        found += "FileScan" in line and column in line
+    return found
+
+
+@pytest.mark.parametrize("report, expected", [
+    (market.market_share, 1), (market.market_cap_chart, 1), (market.daily_cap_share, 1),
+    (market.daily_market_rank, 1),
+    # One more for the start day, which is pushed to the scan.
+    (market.rank_race, 2)])
+def test_reports_share_their_read_of_history(spark, small_dir, report, expected):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert scans(report(*inputs(own, small_dir)), "circulating_supply") == expected
+
+
+def test_late_ticks_are_decoded_once(spark, small_dir):
+    from coinlens.plans import live as plans
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert scans(plans.late_tick_report(tables.messages(own, small_dir)), "value") == 1
 
 
 def test_live_join_is_salted(spark, small_dir):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from coinlens import schemas
 from coinlens.operators.joins import salted_equi_join
 from coinlens.plans import history as hist
+from coinlens.operators.series import rank_by_value_counts, rank_within
 from coinlens.plans import market
+from coinlens.plans.live import late_ticks
 from support import spark_rows
 
 
@@ -52,3 +54,25 @@ def test_repeated_rows_downsample_like_numbered_rows(spark):
     expected_hot = len(range(0, c, stride))
     counts = {r.name: r["count"] for r in got.groupBy("name").count().collect()}
     assert counts["Hot"] == expected_hot
+
+
+def test_busy_day_is_ranked_in_ranges(spark):
+    rows = spark.range(20_000).select(
+        F.lit(dt.date(2020, 1, 1)).alias("day"),
+        F.when(F.col("id") % 3 > 0, (F.col("id") * 7919 % 10_007).cast("double")).otherwise(0.0).alias("mc"))
+    assert spark_rows(rank_by_value_counts(rows, "day", "mc")) == spark_rows(rank_within(rows, "day", "mc"))
+
+
+def test_busy_minute_of_ticks(spark):
+    start = dt.datetime(2026, 1, 1)
+    ticks = [(i % 3, i, start + dt.timedelta(microseconds=i * 7919 % 40_000 * 500), f"c{i % 5}",
+              start + dt.timedelta(seconds=i * 31 % 600)) for i in range(4000)]
+    received = spark.createDataFrame(
+        ticks, "partition int, offset long, _received timestamp, id string, event_time timestamp")
+    expected, latest = [], None
+    for partition, offset, _, _, event in sorted(ticks, key=lambda t: (t[2], t[0], t[1])):
+        if latest and event < latest - dt.timedelta(minutes=1):
+            expected.append((partition, offset, (latest - event).total_seconds()))
+        latest = max(latest or event, event)
+    got = late_ticks(received).select("partition", "offset", "lateness_seconds")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)

@@ -51,10 +51,10 @@ def test_a_rerun_leaves_earlier_results_readable(spark, tmp_path):
 
 
 def test_text_after_a_tick_makes_it_invalid(spark):
-    values = ['{"id":"a"}', '{"id":"a"} tail', '{"id":"a"},{"id":"b"}', '[{"id":"a"}]', '{"id":', ""]
+    values = ['{"id":"a"}', '{"id":"a"} tail', '{"id":"a"}]', '{"id":"a"},{"id":"b"}', '[{"id":"a"}]', '{"id":', ""]
     rows = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)],
                                  "partition int, offset long, value binary")
-    assert [r.id for r in decode_ticks(rows).orderBy("offset").collect()] == ["a"] + [None] * 5
+    assert [r.id for r in decode_ticks(rows).orderBy("offset").collect()] == ["a"] + [None] * 6
 
 
 def test_snapshots_must_hold_only_objects(spark):
