@@ -5,9 +5,10 @@
     python -m coinlens cap_trends /data/coins --start 2017-01-01 --end 2018-12-31 --n 10
 
 Job names are the functions ``<name>_job`` of ``coinlens.jobs``. Report
-parameters (--start, --end, --n, --budget, --year, --day, --points) call the
-report function of the same name with those values instead of the job's
-defaults; they apply to the reports over coin_listing and price_history.
+parameters (--start, --end, --n, --budget, --year, --day, --points) replace the
+defaults of the reports over coin_listing and price_history. A report that is
+stored as a collection is stored with these values, in the folder --store if
+given.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from . import tables
 from .config import build_session
 from .jobs import batch, ingest, live, snapshots
 from .plans import history, market
+from .sources.store import ResultStore
 
 _MODULES = (batch, ingest, live, snapshots)
 _REPORT_MODULES = (market, history)
@@ -38,21 +40,17 @@ def find_job(name: str):
 
 
 def run_report(spark, name: str, tables_dir: str, params: dict):
-    """Call the report function ``name`` over the folder's history and coins
-    with the given parameters."""
-    for module in _REPORT_MODULES:
-        report = getattr(module, name, None)
-        if callable(report) and "history" in inspect.signature(report).parameters:
-            accepted = inspect.signature(report).parameters
-            unknown = sorted(set(params) - set(accepted))
-            if unknown:
-                raise SystemExit(f"{name} takes no {', '.join(unknown)}")
-            return report(tables.history(spark, tables_dir), tables.coins(spark, tables_dir),
-                          **params)
+    """Run the job ``name`` with report parameters, or if it takes none, the
+    report function of that name over the folder's history and coins."""
     job = find_job(name)
-    if set(params) <= set(inspect.signature(job).parameters):
+    report = next((found for module in _REPORT_MODULES if (found := getattr(module, name, None))), None)
+    own = inspect.signature(job).parameters
+    accepted = set(own) | (set(inspect.signature(report).parameters) if report else set())
+    if unknown := sorted(set(params) - accepted):
+        raise SystemExit(f"{name} takes no {', '.join(unknown)}")
+    if "options" in own or set(params) <= set(own):
         return job(spark, tables_dir, **params)
-    raise SystemExit(f"{name} takes no report parameters")
+    return report(tables.history(spark, tables_dir), tables.coins(spark, tables_dir), **params)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -67,13 +65,12 @@ def main(argv: list[str] | None = None) -> None:
         parser.add_argument(f"--{name}", help="a date, YYYY-MM-DD")
     for name in ("n", "budget", "year", "points"):
         parser.add_argument(f"--{name}", type=int)
+    parser.add_argument("--store", help="folder of the collections that the job replaces")
     args = parser.parse_args(argv)
     params = {k: getattr(args, k) for k in _PARAMETERS if getattr(args, k) is not None}
-    spark = build_session(args.master)
-    if params:
-        result = run_report(spark, args.job, args.tables_dir, params)
-    else:
-        result = find_job(args.job)(spark, args.tables_dir)
+    if args.store:
+        params["store"] = ResultStore(args.store)
+    result = run_report(build_session(args.master), args.job, args.tables_dir, params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -1,4 +1,8 @@
-"""Batch report jobs over coin_listing and price_history."""
+"""Batch report jobs over coin_listing and price_history.
+
+Jobs that publish a collection take the store to write to and the options of
+their report, such as ``start``, ``end`` and ``n``.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from ..plans import market
 from ..plans import moves
 from ..plans.bridge import baseline_freshness
 from ..plans.refresh import publish_reports_for_range, refresh_reports
+from ..sources.store import ResultStore
 from .common import publish, store_for
 
 
@@ -17,10 +22,11 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return tables.history(spark, tables_dir), tables.coins(spark, tables_dir)
 
 
-def mean_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_prices_job(spark: SparkSession, tables_dir: str, store: ResultStore | None = None,
+                    **options) -> DataFrame:
     """All-time mean price per coin, published to ``average_prices``."""
     h, c = _inputs(spark, tables_dir)
-    return publish(spark, tables_dir, hist.mean_prices(h, c), "average_prices")
+    return publish(spark, tables_dir, hist.mean_prices(h, c, **options), "average_prices", store=store)
 
 
 def market_cap_base_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,22 +64,25 @@ def daily_market_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.daily_market_rank(*_inputs(spark, tables_dir))
 
 
-def cap_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cap_trends_job(spark: SparkSession, tables_dir: str, store: ResultStore | None = None,
+                   **options) -> DataFrame:
     """Top-N cap trends, published to ``top_coins_trends``."""
-    return publish(spark, tables_dir, market.cap_trends(*_inputs(spark, tables_dir)),
-                   "top_coins_trends", ["date", "name"])
+    return publish(spark, tables_dir, market.cap_trends(*_inputs(spark, tables_dir), **options),
+                   "top_coins_trends", ["date", "name"], store)
 
 
-def market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_share_job(spark: SparkSession, tables_dir: str, store: ResultStore | None = None,
+                     **options) -> DataFrame:
     """Daily market share, published to ``market_cap_share``."""
-    return publish(spark, tables_dir, market.market_share(*_inputs(spark, tables_dir)),
-                   "market_cap_share", ["date", "label"])
+    return publish(spark, tables_dir, market.market_share(*_inputs(spark, tables_dir), **options),
+                   "market_cap_share", ["date", "label"], store)
 
 
-def rank_race_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_race_job(spark: SparkSession, tables_dir: str, store: ResultStore | None = None,
+                  **options) -> DataFrame:
     """Rank race of the start day's top N, published to ``coin_race``."""
-    return publish(spark, tables_dir, market.rank_race(*_inputs(spark, tables_dir)), "coin_race",
-                   ["date", "rank", "name"])
+    return publish(spark, tables_dir, market.rank_race(*_inputs(spark, tables_dir), **options), "coin_race",
+                   ["date", "rank", "name"], store)
 
 
 def market_cap_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +95,11 @@ def price_chart_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.price_chart_points(*_inputs(spark, tables_dir))
 
 
-def volume_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volume_by_month_job(spark: SparkSession, tables_dir: str, store: ResultStore | None = None,
+                        **options) -> DataFrame:
     """Monthly volume of the default year, published to ``monthly_volume_for_year``."""
-    return publish(spark, tables_dir, hist.volume_by_month(*_inputs(spark, tables_dir)),
-                   "monthly_volume_for_year", ["month"])
+    return publish(spark, tables_dir, hist.volume_by_month(*_inputs(spark, tables_dir), **options),
+                   "monthly_volume_for_year", ["month"], store)
 
 
 def volume_by_year_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,11 +25,12 @@ def store_for(spark: SparkSession, tables_dir: str) -> ResultStore:
 
 
 def publish(spark: SparkSession, tables_dir: str, df: DataFrame, collection: str,
-            order: list[str] | None = None) -> DataFrame:
+            order: list[str] | None = None, store: ResultStore | None = None) -> DataFrame:
     """Replace ``collection`` with ``df`` and return the stored rows, sorted
     by ``order`` when given. The sort is the last step and runs on the
-    report's own (budget-sized) rows only."""
-    store = store_for(spark, tables_dir)
+    report's own (budget-sized) rows only. The default store is the one of the
+    input folder."""
+    store = store or store_for(spark, tables_dir)
     collection_overwrite(df, store, collection)
     stored = collection_scan(spark, store, collection, df.schema)
     return sort_result(stored, order) if order else stored
