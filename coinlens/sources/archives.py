@@ -16,8 +16,9 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,52 +68,68 @@ CARRIAGE_RETURN = "\ufdd0"
 FIELD_LIMIT = 2 ** 31 - 1
 
 
-def _records(lines) -> tuple[list[str], object]:
-    """Header and an iterator of header-keyed records; empty fields are None
-    and blank lines are not records."""
+def _records(lines) -> tuple[list[str], Iterator[list[str | None]]]:
+    """Header and the values of each record, in its order. Missing and empty
+    fields are None, and blank lines are not records."""
     csv.field_size_limit(FIELD_LIMIT)
     rows = csv.reader(line[:-2].replace("\r", CARRIAGE_RETURN) + line[-2:] if line.endswith("\r\n")
                       else line.replace("\r", CARRIAGE_RETURN) for line in lines)
     header = next(rows, [])
+    width = len(header)
 
     def records():
         for row in rows:
             if row:
-                yield {h: (row[i].replace(CARRIAGE_RETURN, "\r") if i < len(row) and row[i] != "" else None)
-                       for i, h in enumerate(header)}
+                values = [value.replace(CARRIAGE_RETURN, "\r") or None for value in row[:width]]
+                yield values + [None] * (width - len(values))
     return header, records()
 
 
 def parse_member(text: str) -> tuple[list[str], list[dict]]:
     """Header and header-keyed records of one CSV member text."""
     header, records = _records(io.StringIO(text.removeprefix("\ufeff"), newline="\n"))
-    return header, list(records)
-
-
-def _member_rows(path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo, kind: str):
-    """One row per record of a member, then its summary row (header, size and
-    record count). The member is decompressed and parsed as a stream, after
-    a first decompressing pass that checks its CRC, so a damaged member
-    raises before any of its rows is emitted."""
+    return header, [dict(zip(header, values)) for values in records]
+
+
+def _batch(about: tuple, header: list[str], rows: list[list[str | None]], count: int | None = None) -> pa.RecordBatch:
+    """Records of one member as an Arrow batch, or with ``count`` its summary
+    row. Of columns with the same name, the last one counts."""
+    places = {name: place for place, name in enumerate(header)}
+    size = len(rows) if count is None else 1
+    width = len(places) if count is None else 0
+    values = [row[place] for row in rows for place in places.values()] if width else []
+    fields = pa.MapArray.from_arrays(
+        pa.array([i * width if count is None else None for i in range(size)] + [size * width], pa.int32()),
+        pa.array(list(places) * len(rows) if width else [], pa.string()), pa.array(values, pa.string()))
+    columns = [pa.array([value] * size, kind) for value, kind in zip(
+        (*about, count, header if count is not None else None, count is None),
+        (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.bool_()))]
+    return pa.RecordBatch.from_arrays([*columns, fields], UNPACKED.fieldNames())
+
+
+def _member_batches(path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo, kind: str) -> Iterator[pa.RecordBatch]:
+    """The records of a member, then its summary row (header, size and record
+    count). The member is decompressed and parsed as a stream, after a first
+    decompressing pass that checks its CRC, so a damaged member raises before
+    any of its rows is emitted."""
     with archive.open(info) as raw:
         while raw.read(1 << 20):
             pass
+    about, count = (path, info.filename, kind, info.file_size), 0
     with archive.open(info) as raw:
         lines = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n")
         header, records = _records(lines)
-        count = 0
-        for record in records:
-            count += 1
-            yield (path, info.filename, kind, info.file_size, None, None, True, record)
-    yield (path, info.filename, kind, info.file_size, count, header, False, None)
+        while rows := list(islice(records, BATCH_ROWS)):
+            count += len(rows)
+            yield _batch(about, header, rows)
+    yield _batch(about, header, [], count)
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    buffer = []
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(*batch.columns):
             try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
+                archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
                 members = archive.infolist()
             except (zipfile.BadZipFile, OSError, ValueError):
                 continue
@@ -121,26 +138,18 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if kind is None or info.is_dir():
                     continue
                 try:
-                    for row in _member_rows(path, archive, info, kind):
-                        buffer.append(row)
-                        if len(buffer) >= BATCH_ROWS:
-                            yield pd.DataFrame(buffer, columns=UNPACKED.fieldNames())
-                            buffer = []
+                    yield from _member_batches(path.as_py(), archive, info, kind)
                 except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, EOFError, csv.Error):
                     continue
-    if buffer:
-        yield pd.DataFrame(buffer, columns=UNPACKED.fieldNames())
 
 
 def unpack_archives(archives: DataFrame, tasks: int | None = None) -> DataFrame:
     """One summary row per landed member (header, bytes, record count) and
-    one row per CSV record. Archives are spread by range of path over
-    ``tasks`` partitions (default: one per archive) so that archives unpack
-    in parallel."""
+    one row per CSV record. Archives are dealt out in turn to ``tasks``
+    partitions (default: one per archive) so that they unpack in parallel."""
     if tasks is None:
         tasks = max(archives.count(), 1)
-    spread = archives.select("path", "content").repartitionByRange(tasks, "path")
-    return spread.mapInPandas(_unpack, UNPACKED)
+    return archives.select("path", "content").repartition(tasks).mapInArrow(_unpack, UNPACKED)
 
 
 def land_archives(spark: SparkSession, archives: DataFrame, raw_zone: str) -> DataFrame:
