@@ -78,11 +78,12 @@ def build_named_history_by_year(history: DataFrame, coins: DataFrame, path: str)
     """Store the named history partitioned by year; a rerun replaces every
     partition, including years that no longer occur.
 
-    Rows are sorted by (year, date) inside each task, without a shuffle: a
-    task then writes its years one file at a time, and each file's date
-    statistics are tight, so a date-range read also skips row groups inside
-    the years it keeps."""
-    named = ingest.named_history_with_year(history, coins).sortWithinPartitions("year", "date")
+    Rows are brought together by year, where Spark splits large years and joins
+    small ones, so each year has few files. They are sorted by date inside
+    each task: each file's date statistics are tight, and a date-range read also
+    skips row groups inside the years it keeps."""
+    named = ingest.named_history_with_year(history, coins).hint("rebalance", "year")
+    named = named.sortWithinPartitions("year", "date")
     parquet_sink(named, path, partition_by=["year"])
 
 
