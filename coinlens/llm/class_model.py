@@ -2,7 +2,8 @@
 
 The probability of a word is that of its class after the class of the word
 before, times that of the word within its class. Classes come from exchange
-clustering: words move to the class that makes the corpus most probable.
+clustering: words move to the class that makes the corpus most probable. Every
+frequent word moves by itself, rare ones together with those of the same ending.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from ..tables import read_table
 from .words import word_blocks
-from .workspace import settled
+from .workspace import new_folder, settled
 
 #: The token after the last word of a text; no word is empty.
 END = b""
@@ -29,26 +30,49 @@ END = b""
 #: most as many common words; every process knows their counts. Longer words
 #: than COMMON_BYTES never are, which bounds the size of that table.
 COMMON, COMMON_BYTES = 1 << 18, 64
-#: A word of at least this share is clustered by itself, any other together with
-#: the words of the same ending, which fall into ENDINGS groups.
-SINGLE, ENDINGS = 1 << 10, 256
+#: A word seen so often, or of at least the share SINGLE in a small corpus, is
+#: clustered by itself; any other together with the rare words of the same
+#: ending, which fall into ENDINGS groups.
+FREQUENT, SINGLE, ENDINGS = 20, 1 << 10, 256
+#: So many of the most frequent words found the classes, one move at a time.
+FOUNDERS = 512
 CLASSES, ROUNDS = 64, 8
+#: Rounds end when they gain less than this log likelihood a token.
+STEADY = 0.001
 #: Added to the count of each word, and of a word not seen.
 EXTRA = 0.5
 #: Distinct words or pairs counted before they are sent on.
 FLUSH = 400_000
+#: Neighbours held before they are counted.
+HELD = 1 << 22
 
 
 @dataclass
-class Model:
-    """What scoring needs in every process: ``common`` words by number, with the
-    log of their counts and their units (the words and endings that were
-    clustered); and tables of log10 probabilities by unit and by class."""
+class Units:
+    """What is clustered: first the ``alone`` frequent words, then the endings.
+
+    ``common`` words have numbers, and ``own`` holds the unit of each. The other
+    frequent words, whose number grows with the corpus, are known by their
+    sorted hashes ``others`` only, which takes eight bytes a word."""
 
     common: dict[bytes, int]
+    own: np.ndarray
+    others: np.ndarray
+    alone: int
+
+    @property
+    def size(self) -> int:
+        return self.alone + ENDINGS
+
+
+@dataclass
+class Model:
+    """What scoring needs in every process: the units, the log of the counts of
+    common words, the class of each unit, and tables of log10 probabilities by
+    class."""
+
+    units: Units
     counts: np.ndarray
-    units: np.ndarray
-    singles: int
     classes: np.ndarray
     totals: np.ndarray
     steps: np.ndarray
@@ -78,49 +102,60 @@ def _counted(counts: Counter) -> pa.RecordBatch:
         [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
-def count_pairs(docs: DataFrame, common: dict[bytes, int], units: np.ndarray, singles: int) -> np.ndarray:
+def count_pairs(docs: DataFrame, units: Units) -> DataFrame:
     """How often each unit follows each other one, over all texts; an end comes
-    before every text. The table has at most (SINGLE + ENDINGS) squared cells."""
-    size = singles + ENDINGS
-    known = docs.sparkSession.sparkContext.broadcast((common, units))
+    before every text. Returns ``pair``, the first unit times the number of units
+    plus the second, and ``n``, kept in the shared folder."""
+    spark, size = docs.sparkSession, units.size
+    known = spark.sparkContext.broadcast(units)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, units = known.value
-        total, waiting, held = np.zeros(size * size, np.int64), [], 0
+        waiting, held = [], 0
         for batch in batches:
             for text in batch.column(0):
-                for _, own in _units(text.as_py(), common, units, singles):
-                    waiting.append(own[:-1].astype(np.int64) * size + own[1:])
+                for _, _, own in _units(text.as_py(), known.value):
+                    waiting.append(own[:-1] * size + own[1:])
                     held += len(own)
-                    if held > 1 << 20:
-                        total += np.bincount(np.concatenate(waiting), minlength=size * size)
+                    if held > HELD:
+                        yield from _rows(*np.unique(np.concatenate(waiting), return_counts=True))
                         waiting, held = [], 0
         if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=size * size)
-        pairs = np.flatnonzero(total)
-        for at in range(0, len(pairs), FLUSH):
-            part = pairs[at:at + FLUSH]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["pair", "n"])
+            yield from _rows(*np.unique(np.concatenate(waiting), return_counts=True))
 
-    rows = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(size * size)
-    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return table.reshape(size, size)
+    path = new_folder(spark, "pairs")
+    docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")).write.parquet(path)
+    return spark.read.schema("pair long, n long").parquet(path)
+
+
+def _rows(pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(pairs), FLUSH):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pairs[at:at + FLUSH]), pa.array(counts[at:at + FLUSH].astype(np.int64))], ["pair", "n"])
 
 
-def _units(text: bytes, common: dict[bytes, int], units: np.ndarray,
-           singles: int) -> Iterator[tuple[tuple[list[bytes], np.ndarray], np.ndarray]]:
-    """For each block of a text: its words with their common numbers (-1 if not
-    common), and the units of the word before the block and of its words."""
-    before = units[common[END]]
+def _units(text: bytes, units: Units) -> Iterator[tuple[np.ndarray, list[int], np.ndarray]]:
+    """For each block of a text: the common numbers of its words (-1 if not
+    common), the hashes of those not common, and the units of the word before
+    the block and of its words."""
+    before = units.own[units.common[END]]
     for words in _with_end(word_blocks(text)):
-        numbers = np.fromiter(map(common.get, words, repeat(-1)), np.int64, len(words))
-        own = np.empty(len(words) + 1, np.int32)
-        own[0], own[1:] = before, units[numbers]
-        for i in np.flatnonzero(numbers < 0).tolist():
-            own[i + 1] = singles + crc32(words[i][-3:]) % ENDINGS
+        numbers = np.fromiter(map(units.common.get, words, repeat(-1)), np.int64, len(words))
+        own = np.empty(len(words) + 1, np.int64)
+        own[0], own[1:] = before, units.own[numbers]
+        rare = np.flatnonzero(numbers < 0)
+        hashes = [xxh64_intdigest(words[i], 42) for i in rare.tolist()]
+        if hashes:
+            wanted = np.array(hashes, np.uint64)
+            places = np.searchsorted(units.others, wanted)
+            found = np.zeros(len(rare), bool)
+            if len(units.others):
+                found = units.others[np.minimum(places, len(units.others) - 1)] == wanted
+            own[rare[found] + 1] = units.alone - len(units.others) + places[found]
+            for i in rare[~found].tolist():
+                own[i + 1] = units.alone + crc32(words[i][-3:]) % ENDINGS
         before = own[-1]
-        yield (words, numbers), own
+        yield numbers, hashes, own
 
 
 def _with_end(blocks: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
@@ -174,6 +209,114 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
     return np.maximum(own, 1) * (np.arange(len(own)) > 0)
 
 
+def group_table(pairs: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of units follows each other one, given the group of
+    each unit."""
+    known = pairs.sparkSession.sparkContext.broadcast(groups)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups, total = known.value, np.zeros(size * size, np.int64)
+        for batch in batches:
+            first, second = np.divmod(batch.column(0).to_numpy(), len(groups))
+            cells = groups[first].astype(np.int64) * size + groups[second]
+            np.add.at(total, cells, batch.column(1).to_numpy())
+        found = np.flatnonzero(total)
+        yield from _rows(found, total[found])
+
+    rows = pairs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
+    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return table.reshape(size, size)
+
+
+def _steps(table: np.ndarray) -> np.ndarray:
+    """The probability of each class after each other one."""
+    share = (table.sum(axis=0) + EXTRA) / (table.sum() + EXTRA * len(table))
+    return (table + 20 * share) / (table.sum(axis=1, keepdims=True) + 20)
+
+
+def best_classes(pairs: DataFrame, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each unit the class that makes its neighbours most probable, while
+    these keep their classes ``own`` and the classes their ``table``.
+
+    The neighbours of a unit are summed by class before they are sent to the
+    task that chooses for it, so a unit with very many neighbours is no larger
+    there than others.
+    """
+    classes = len(table)
+    steps = np.log(_steps(table))
+    gains = np.vstack([steps.T, steps - np.log(table.sum(axis=0) + EXTRA)])
+    known = pairs.sparkSession.sparkContext.broadcast(own)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            held += batch.num_rows
+            if held > HELD // 2:
+                yield from _neighbours(waiting, known.value, classes)
+                waiting, held = [], 0
+        if waiting:
+            yield from _neighbours(waiting, known.value, classes)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(np.repeat(b.column(0).to_numpy(), np.diff(b.column(1).offsets.to_numpy())),
+                  b.column(1).flatten().to_numpy()) for b in batches if b.num_rows]
+        if not parts:
+            return
+        units, places = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        counts, cells = np.divmod(np.concatenate([p[1] for p in parts]), 2 * classes)
+        near = np.bincount(places * 2 * classes + cells, counts, len(units) * 2 * classes)
+        best = 1 + np.argmax((near.reshape(-1, 2 * classes) @ gains)[:, 1:], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(units), pa.array(best)], ["unit", "best"])
+
+    rows = (pairs.mapInArrow(sums, "unit long, near array<long>").repartition("unit")
+            .mapInArrow(choose, "unit long, best long").toArrow())
+    new = own.copy()
+    new[rows["unit"].to_numpy()] = rows["best"].to_numpy()
+    new[0] = 0
+    return new
+
+
+def _neighbours(batches: list[pa.RecordBatch], own: np.ndarray, classes: int) -> Iterator[pa.RecordBatch]:
+    """Each unit with how often each class comes after and before it: the count
+    times twice the number of classes, plus the class, or that and ``classes``."""
+    first, second = np.divmod(np.concatenate([b.column(0).to_numpy() for b in batches]), len(own))
+    counts = np.concatenate([b.column(1).to_numpy() for b in batches])
+    keys = np.concatenate([first * 2 * classes + own[second], second * 2 * classes + classes + own[first]])
+    order = np.argsort(keys)
+    keys, counts = keys[order], np.concatenate([counts, counts])[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    units, cells = np.divmod(keys[starts], 2 * classes)
+    near = np.add.reduceat(counts, starts) * 2 * classes + cells
+    ends = np.append(np.flatnonzero(np.diff(units, prepend=-1)), len(units))
+    for at in range(0, len(ends) - 1, 10_000):
+        part = ends[at:at + 10_001]
+        lists = pa.ListArray.from_arrays(pa.array(part - part[0], pa.int32()), pa.array(near[part[0]:part[-1]]))
+        yield pa.RecordBatch.from_arrays([pa.array(units[part[:-1]]), lists], ["unit", "near"])
+
+
+def likelihood(table: np.ndarray) -> float:
+    """The log likelihood of a table of class pairs, but for a constant."""
+    plus = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return plus(table) - plus(table.sum(axis=0)) - plus(table.sum(axis=1))
+
+
+def cluster(pairs: DataFrame, start: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move all units to their best classes, in rounds, from ``start`` on, as long
+    as the corpus gets more probable. Returns the classes and their table."""
+    own, table = start, group_table(pairs, start, classes)
+    for _ in range(ROUNDS):
+        new = best_classes(pairs, own, table)
+        moved = group_table(pairs, new, classes)
+        gain = likelihood(moved) - likelihood(table)
+        if gain > 0:
+            own, table = new, moved
+        if gain <= STEADY * table.sum():
+            break
+    return own, table
+
+
 def train(docs: DataFrame, counts: DataFrame, classes: int = CLASSES) -> Model:
     """Fit the model to texts, given their word counts."""
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -181,26 +324,33 @@ def train(docs: DataFrame, counts: DataFrame, classes: int = CLASSES) -> Model:
     rows.sort(key=lambda row: (row[0] != END, -row[1], row[0]))
     if not rows:
         rows = [(END, 0)]
-    common = {word: number for number, (word, _) in enumerate(rows)}
-    single = [word == END or n * SINGLE >= tokens for word, n in rows]
-    singles = sum(single)
-    units = np.array([number if alone else singles + crc32(word[-3:]) % ENDINGS
-                      for number, ((word, _), alone) in enumerate(zip(rows, single))], np.int32)
-    pairs = count_pairs(docs, common, units, singles)
-    own = exchange(pairs, classes)
-    member = np.eye(classes)[own]
-    table = member.T @ pairs @ member
-    share = (table.sum(axis=0) + EXTRA) / (table.sum() + EXTRA * classes)
-    steps = (table + 20 * share) / (table.sum(axis=1, keepdims=True) + 20)
-    kinds = np.zeros(singles + ENDINGS)
-    kinds[:singles] = 1
-    ending = F.crc32(F.substring("word", -3, 3)) % ENDINGS
-    alone = F.col("word").isin([word for word, yes in zip(common, single) if yes])
-    for row in counts.where(~alone).groupBy(ending.alias("ending")).agg(F.count("*").alias("n")).collect():
-        kinds[singles + row.ending] = row.n
-    totals = member.T @ pairs.sum(axis=0) + EXTRA * (member.T @ kinds + 1)
-    return Model(common, np.log10(np.array([n for _, n in rows]) + EXTRA), units, singles, own,
-                 np.log10(totals), np.log10(steps), tokens, words)
+    least = min(FREQUENT, tokens / SINGLE)
+    ending = (F.crc32(F.substring("word", -3, 3)) % ENDINGS).alias("ending")
+    others = counts.where((F.col("n") >= least) & ~_common(tokens)).select(
+        F.xxhash64("word").alias("hash"), ending).toArrow()
+    hashes = others["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    first = 1 + sum(n >= least for _, n in rows[1:])
+    alone = first + len(hashes)
+    endings = np.array([crc32(word[-3:]) % ENDINGS for word, _ in rows])
+    own = np.where(np.arange(len(rows)) < first, np.arange(len(rows)), alone + endings)
+    units = Units({word: number for number, (word, _) in enumerate(rows)}, own, hashes[order], alone)
+    pairs = count_pairs(docs, units)
+
+    founders = min(first, FOUNDERS)
+    groups = founders + np.concatenate([endings[:first], others["ending"].to_numpy()[order], np.arange(ENDINGS)])
+    groups[:founders] = range(founders)
+    start = exchange(group_table(pairs, groups, founders + ENDINGS), classes)[groups]
+    classed, table = cluster(pairs, start.astype(np.int16), classes)
+
+    kinds = np.ones(units.size)
+    kinds[alone:] = 0
+    rare = counts.where((F.col("n") < least) & (F.octet_length("word") > 0))
+    for row in rare.groupBy(ending).agg(F.count("*").alias("n")).collect():
+        kinds[alone + row.ending] = row.n
+    totals = table.sum(axis=0) + EXTRA * (np.bincount(classed, kinds, classes) + 1)
+    return Model(units, np.log10(np.array([n for _, n in rows]) + EXTRA), classed,
+                 np.log10(totals), np.log10(_steps(table)), tokens, words)
 
 
 def _common(tokens: int) -> Column:
@@ -223,8 +373,9 @@ def score_texts(docs: DataFrame, training: Column, classes: int = CLASSES, id_co
     scored only. Repeated rows count each time, other columns are ignored, and
     without any training row all words are unknown.
 
-    The counts of common words go to every process; those of all others, which
-    grow without bound, are joined to the words of the texts by hash.
+    The counts of common words go to every process, with the classes of all
+    frequent ones (ten bytes a word); the counts of all others, which grow without
+    bound, are joined to the words of the texts by hash.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text")
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), text)
@@ -265,16 +416,16 @@ def _scored(batch: pa.RecordBatch, model: Model, result: pa.DataType) -> pa.Reco
     below = np.log10(model.tokens + EXTRA * (model.words + 1))
     for row, text in zip(batch.column(0), batch.column(3)):
         tokens, logs, score, rare = 0, 0.0, 0.0, Counter()
-        for (words, numbers), own in _units(text.as_py(), model.common, model.units, model.singles):
-            tokens += len(words)
+        for numbers, others, own in _units(text.as_py(), model.units):
+            tokens += len(numbers)
             logs += model.counts[numbers[numbers >= 0]].sum()
             kinds = model.classes[own]
             score += model.steps[kinds[:-1], kinds[1:]].sum() - model.totals[kinds[1:]].sum()
-            rare.update(words[i] for i in np.flatnonzero(numbers < 0).tolist())
+            rare.update(others)
         unknown = sum(rare.values())
         ended = model.tokens > 0
         sums.append((tokens, tokens - unknown - (not ended), logs - tokens * below, logs + score))
-        hashes += [xxh64_intdigest(row.as_py().to_bytes(8, "little")), *map(xxh64_intdigest, rare, repeat(42))]
+        hashes += [xxh64_intdigest(row.as_py().to_bytes(8, "little")), *rare]
         times += [0, *rare.values()]
         ends.append(len(hashes))
     entries = pa.StructArray.from_arrays(

@@ -62,6 +62,29 @@ def test_probabilities_of_all_next_words_add_up(spark):
     assert np.allclose((10 ** model.steps).sum(axis=1), 1)
 
 
+def test_frequent_words_of_one_ending_get_their_own_classes(spark):
+    """Made-up words of two kinds take turns. All end alike, and each is seen 20
+    times or more but makes up less than a thousandth of the corpus."""
+    chance = np.random.default_rng(7)
+    rows = []
+    for i in range(300):
+        a, b = chance.integers(0, 700, (2, 100))
+        rows.append((i, " ".join(f"p{x}end q{y}end" for x, y in zip(a, b))))
+    got = cm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    gain = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+    assert gain > 0.9 * math.log10(2)
+
+
+def test_frequent_words_known_by_hash_have_units_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(cm, "COMMON", 4)
+    rows = spark.createDataFrame([(" ".join(f"w{i}" for i in range(50)) + " once",)] * 30 + [("rare",)], "text string")
+    docs = rows.select(F.col("text").cast("binary").alias("text"))
+    units = cm.train(docs, cm.count_words(docs), 5).units
+    (numbers, hashes, own), _ = cm._units(b"w1 w2 w49 rare", units)
+    assert (numbers < 0).all() and len(hashes) == 4 and units.alone == 52
+    assert len(set(own[1:4])) == 3 and max(own[1:4]) < units.alone <= own[4]
+
+
 def test_exchange_finds_words_used_alike():
     """Units 1 to 10 and 11 to 20 take turns; each kind should share a class."""
     pairs = np.zeros((21, 21))
