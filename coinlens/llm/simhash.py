@@ -22,8 +22,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
     """Group texts whose fingerprints are linked by steps of few changed bits.
 
     Returns one row per input row: the id (a long), ``fingerprint`` (a signed
-    64-bit number) and ``component_id``, the smallest id that is reachable
-    over fingerprints differing in at most ``radius`` bits, itself included.
+    64-bit number), ``component_id``, the smallest id that is reachable over
+    fingerprints differing in at most ``radius`` bits, itself included, and
+    ``component_print``, the (smallest) fingerprint of that id in the group.
+    Texts that share an id but no such link are in different groups.
 
     A null text counts as empty. Texts without words have fingerprint zero,
     which links like any other. Repeated rows stay repeated. Rows without an
@@ -35,11 +37,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
     one bucket (see ``links``).
     """
     prints = settled(fingerprints(docs, shingle, id_col, text_col))
-    distinct = settled(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
+    distinct = settled(prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).select(
+        "fingerprint", F.when(F.col("id").isNotNull(), F.struct("id", "fingerprint")).alias("first_id")))
     roots = components(links(distinct.where("first_id is not null"), radius))
     groups = distinct.join(roots, distinct.first_id == roots.node, "left").select(
-        "fingerprint", F.coalesce("root", "first_id").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+        "fingerprint", F.coalesce("root", "first_id").alias("first"))
+    return prints.join(groups, "fingerprint").select(
+        id_col, "fingerprint", F.col("first.id").alias("component_id"),
+        F.col("first.fingerprint").alias("component_print"))
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id",
@@ -84,7 +89,8 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
     """Links (``node``, ``other``) between ids that connect exactly the
     fingerprints at most ``radius`` bits apart.
 
-    ``distinct`` has ``fingerprint`` and ``first_id``. Each fingerprint goes
+    ``distinct`` has ``fingerprint`` and ``first_id``, which is of any type that
+    has an order and differs between fingerprints. Each fingerprint goes
     into one bucket per covering mask, so every pair within the radius shares
     a bucket. A bucket may hold very many fingerprints, so its pairs are not
     listed. Instead, each fingerprint that shares a bucket names the points

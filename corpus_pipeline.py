@@ -29,16 +29,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Documents without an id stay, but of rows that repeat both id and text one
-    stays.
+    Documents without an id stay, but of those that repeat a text one stays.
+    Different texts under one id are different documents.
     """
     found = settled(simhash.near_duplicates(docs, shingle=3, radius=2))
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    copies = found.where("doc_id <> component_id or fingerprint <> component_print").select(
+        "doc_id", "fingerprint").distinct()
+    docs = docs.select(*COLUMNS)
     if found.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    key = F.xxhash64("text")
-    return kept.withColumn("text_hash", key).dropDuplicates(["doc_id", "text_hash"]).select(*COLUMNS)
+        return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    rows = docs.withColumn("text_hash", F.xxhash64("text"))
+    prints = simhash.fingerprints(rows, 3, "text_hash").distinct()
+    kept = rows.join(prints, "text_hash").join(copies, ["doc_id", "fingerprint"], "left_anti")
+    same = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.col("fingerprint"))
+    return kept.withColumn("same", same).dropDuplicates(["doc_id", "same"]).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

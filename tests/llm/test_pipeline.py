@@ -39,5 +39,14 @@ def test_odd_rows_pass_every_stage(spark, small_dir, docs, no_docs):
     assert None in {r.doc_id for r in once}
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark, small_dir):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(200)) for x in "abc")
+    rows = [(3, a), (5, a), (5, b), (5, b), (7, b), (5, c), (8, c), (9, a)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = cp.keep_one_of_near_copies(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, a), (5, b), (5, c)]
+
+
 def test_run_writes_all_stages(spark, data_root):
     assert cp.run(spark, os.path.join(data_root, "sf0.001")).count() > 0
