@@ -49,7 +49,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, gra
     text less the word in the notice. Diagonals at most ``slack`` apart are
     merged, as added or missing words shift them. The merged span counts if
     it holds at least the share ``coverage`` of the notice's runs and is not
-    over twice as long; that share is the score.
+    over twice as long; that share is the score. Copies of a short notice that
+    follow each other lie as close; diagonals that hold enough of the notice by
+    themselves count one by one if there are several, or if the span is too long.
 
     A null or empty text has no words and no license. Repeated rows and ids
     stay apart; other columns are ignored. The largest group at any step is
@@ -72,17 +74,19 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, gra
                   F.max("word").alias("end"), F.collect_set("place").alias("places")))
     one = Window.partitionBy("row", "notice").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(one) > slack).cast("int"), F.lit(0))
-    merged = (votes.withColumn("apart", apart).withColumn("span", F.sum("apart").over(one))
+    own = F.size("places") / F.col("runs")
+    whole = F.when(own >= coverage, F.struct("label", own.alias("score"), "start", (F.col("end") + gram).alias("end")))
+    merged = (votes.withColumn("whole", whole).withColumn("apart", apart).withColumn("span", F.sum("apart").over(one))
               .groupBy("row", id_col, "notice", "label", "runs", "span")
               .agg(F.max("facts").alias("facts"), F.min("start").alias("start"),
-                   (F.max("end") + gram).alias("end"),
+                   (F.max("end") + gram).alias("end"), F.collect_list("whole").alias("copies"),
                    F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held")))
     score = F.col("held") / F.col("runs")
     verified = (score >= coverage) & (F.col("end") - F.col("start") <= 2 * (F.col("runs") + gram))
+    found = F.when(verified & (F.size("copies") < 2), F.array(F.struct("label", score.alias("score"), "start", "end")))
     return merged.groupBy("row", id_col).agg(
         F.max("facts").alias("facts"),
-        F.collect_list(F.when(verified, F.struct("label", score.alias("score"), "start", "end"))).alias("notices")
-    ).drop("row")
+        F.flatten(F.collect_list(found.otherwise(F.col("copies")))).alias("notices")).drop("row")
 
 
 def _places(spark: SparkSession, notices: list[tuple[str, str]], gram: int) -> DataFrame:

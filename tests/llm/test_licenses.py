@@ -40,6 +40,14 @@ def test_changed_notices_keep_their_label(spark):
     assert all(label not in got[i + 100] for i, (label, text) in enumerate(long) if label != "apache-2")
 
 
+def test_copies_of_a_short_notice_in_a_row(spark):
+    rows = [(n, "Released under the MIT License. " * n) for n in range(1, 6)]
+    notices = [("mit", "Released under the MIT License.")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {r.doc_id: sorted((x.start, x.end, x.score) for x in r.notices) for r in found} == {
+        n: [(5 * i, 5 * i + 5, 1.0) for i in range(n)] for n, _ in rows}
+
+
 def test_odd_rows(docs, no_docs, texts):
     rows = licenses.find_licenses(docs).collect()
     assert sorted(r.facts.n_words for r in rows) == sorted(brute(t)[0] for _, t in texts)
