@@ -6,13 +6,18 @@ their report, such as ``start``, ``end`` and ``n``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import tables
+from ..config import run_folder
 from ..plans import history as hist
+from ..plans import increments, market_index, series
 from ..plans import market
 from ..plans import moves
-from ..plans.bridge import baseline_freshness
+from ..plans.bridge import baseline_freshness, prices_vs_baseline_in_force
 from ..plans.refresh import publish_reports_for_range, refresh_reports
 from ..sources.store import ResultStore
 from .common import publish, store_for
@@ -22,6 +27,11 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return tables.history(spark, tables_dir), tables.coins(spark, tables_dir)
 
 
+def _full_inputs(spark: SparkSession, tables_dir: str):
+    """The history with all columns, and the coins."""
+    return tables.read_table(spark, tables_dir, tables.PRICE_HISTORY), tables.coins(spark, tables_dir)
+
+
 def mean_prices_job(spark: SparkSession, tables_dir: str, store: ResultStore | None = None,
                     **options) -> DataFrame:
     """All-time mean price per coin, published to ``average_prices``."""
@@ -187,3 +197,60 @@ def publish_reports_for_range_job(spark: SparkSession, tables_dir: str, start="2
     """Publish four reports for a range of dates and return the stored values."""
     return publish_reports_for_range(spark, *_inputs(spark, tables_dir), store_for(spark, tables_dir),
                                      start, end, n, year)
+
+
+def complete_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with every gap filled, stored as ``complete_history``."""
+    return publish(spark, tables_dir, series.complete_history(*_full_inputs(spark, tables_dir)), "complete_history")
+
+
+def price_chart_shape_job(spark: SparkSession, tables_dir: str, points: int = market.DEFAULT_CHART_POINTS) -> DataFrame:
+    """Chart-sized price series that keep their shape."""
+    return series.price_chart_shape(*_full_inputs(spark, tables_dir), points)
+
+
+def market_index_job(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
+    """The daily level of an index of the largest coins."""
+    return market_index.market_index(*_full_inputs(spark, tables_dir), n)
+
+
+def active_coins_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins traded in the last 7, 30 and 365 days, estimated from the daily
+    sketches that are stored as ``daily_coin_sketches``."""
+    sketches = market_index.daily_coin_sketches(tables.history(spark, tables_dir))
+    return market_index.active_coins_over_time(publish(spark, tables_dir, sketches, "daily_coin_sketches"))
+
+
+def prices_vs_baseline_in_force_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and live prices against the stored baseline of their time."""
+    history, coins = _full_inputs(spark, tables_dir)
+    return prices_vs_baseline_in_force(tables.read_table(spark, tables_dir, tables.STORED_BASELINES), history,
+                                       tables.messages(spark, tables_dir), coins)
+
+
+def _deliveries(history: DataFrame, cut: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows written before a moment, or at an unknown time, and the rest."""
+    new = F.coalesce(F.col("last_updated") >= F.lit(cut), F.lit(False))
+    return history.where(~new), history.where(new)
+
+
+FIRST_DELIVERY_ENDS = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def update_mean_prices_job(spark: SparkSession, tables_dir: str, cut: dt.datetime = FIRST_DELIVERY_ENDS) -> DataFrame:
+    """Mean prices after two deliveries of history, the second of which is read
+    alone; the result replaces ``average_prices``."""
+    history, coins = _full_inputs(spark, tables_dir)
+    state = run_folder(spark, "price-sums")
+    for delivery in _deliveries(history, cut):
+        baseline = publish(spark, tables_dir, increments.update_mean_prices(delivery, coins, state), "average_prices")
+    return baseline
+
+
+def refresh_changed_days_job(spark: SparkSession, tables_dir: str, cut: dt.datetime = FIRST_DELIVERY_ENDS) -> DataFrame:
+    """The days whose market totals the second of two deliveries changes."""
+    history, coins = _full_inputs(spark, tables_dir)
+    run = run_folder(spark, "daily-totals")
+    for delivery in _deliveries(history, cut):
+        changes = increments.refresh_changed_days(delivery, coins, f"{run}/latest", ResultStore(f"{run}/store"))
+    return changes

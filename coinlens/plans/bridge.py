@@ -10,8 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import deviation_pct
 from ..functions.ticks import decode_ticks
+from ..operators.as_of import join_run_in_force
 from ..schemas import HISTORY
+from .history import history_latest_rows
 
 
 def name_slug(name: str | None) -> str | None:
@@ -72,3 +75,25 @@ def baseline_freshness(stored: DataFrame, history: DataFrame, coins: DataFrame)
             .join(current.withColumnRenamed("date_time", "baseline_time"), "id", "left")
             .select("id", "name", "newest_date", "baseline_time",
                     (F.unix_date("newest_date") - day).cast("int").alias("age_days")))
+
+
+def prices_vs_baseline_in_force(stored: DataFrame, history: DataFrame, messages: DataFrame, coins: DataFrame) -> DataFrame:
+    """Every daily and live price beside the mean of its coin in the baseline run
+    that was in force when the price was seen.
+
+    ``stored`` holds all runs. A daily price is seen when its day ends. Live ids
+    are matched by slug, so coins of several words take part; ids that could be
+    several coins do not."""
+    midnight = F.timestamp_seconds((F.unix_date("date") + 1).cast("long") * 86_400)
+    daily = history_latest_rows(history).select(F.lit("daily").alias("feed"), "coin_id", midnight.alias("seen_at"), "price")
+    single = coin_crosswalk(messages, coins).where("coins = 1").select("id", "coin_id")
+    ticks = decode_ticks(messages, keep=(), fields=("timestamp", "id", "current_price")).join(single, "id")
+    live = ticks.select(F.lit("live").alias("feed"), "coin_id", F.col("event_time").alias("seen_at"),
+                        F.col("current_price").alias("price"))
+    prices = daily.unionByName(live).where("seen_at is not null and price is not null")
+    means = stored.where("average_price is not null").select(
+        F.col("id").alias("coin_id"), F.col("date_time").alias("baseline_time"), "average_price")
+    runs = stored.select(F.col("date_time").alias("baseline_time"))
+    return join_run_in_force(prices, runs, "seen_at", "baseline_time").join(means, ["coin_id", "baseline_time"]).select(
+        "feed", "coin_id", "seen_at", "price", "baseline_time", "average_price",
+        deviation_pct("price", "average_price").alias("deviation_pct"))

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("coin_listing", "price_history", "tick_messages", "market_snapshots", "raw_archives")
+TABLES = ("coin_listing", "price_history", "tick_messages", "market_snapshots", "raw_archives",
+          "stored_baselines")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
