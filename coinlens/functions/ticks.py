@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from .. import schemas
 from .columns import parse_event_time
@@ -13,9 +13,13 @@ from .columns import parse_event_time
 TICK_FIELDS = tuple(schemas.TICK_JSON.fieldNames())
 
 
-# Marks the end of a value while it is parsed.
+# Marks the end of a value while it is parsed, with a hash of the whole value,
+# which no text inside it can know.
 _END = " end of value "
 
+# What Spark would read beyond the JSON standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_one_json_value(text: Column) -> Column:
     """True when the text is one JSON value and nothing else: then it fills an
@@ -40,12 +44,14 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     generator (``explode``). The optimizer cannot push later filters below a
     generator, so it never re-parses the JSON once per referenced field."""
     own = [f for f in schemas.TICK_JSON.fields if f.name in fields]
-    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{_END}":true}}]'))
-    items = F.from_json(text, ArrayType(StructType([*own, StructField(_END, BooleanType())])))
+    code = F.xxhash64("value")
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{_END}":'), code, F.lit("}]"))
+    items = F.from_json(text, ArrayType(StructType([*own, StructField(_END, LongType())])), STRICT_JSON)
 
-    rows = messages.select(*keep, F.explode(F.array(items)).alias("_items"))
+    rows = messages.select(*keep, F.explode(F.array(F.struct(items.alias("items"), code.alias("code")))).alias("_parsed"))
+    rows = rows.select(*keep, F.col("_parsed.items").alias("_items"), F.col("_parsed.code").alias("_code"))
     tick = F.get("_items", F.lit(0))
-    sound = F.coalesce((F.size("_items") == 2) & F.get("_items", F.lit(1))[_END] & tick.isNotNull(), F.lit(False))
+    sound = F.coalesce((F.size("_items") == 2) & (F.get("_items", F.lit(1))[_END] == F.col("_code")) & tick.isNotNull(), F.lit(False))
     found = {f.name: F.when(sound, tick[f.name]) for f in own}
     columns = [parse_event_time(column).alias("event_time") if name == "timestamp" else column.alias(name)
                for name, column in found.items()]

@@ -22,7 +22,10 @@ from ..plans import bridge
 from ..plans import live as plans
 from ..sources.store import ResultStore, collection_overwrite, collection_scan
 from ..sources.topic import file_topic_source
+from ..streaming.alerts import start_swing_alerts, swing_alerts
 from ..streaming.board import start_market_board
+from ..streaming.corrections import corrected_swings, start_corrected_swings
+from ..streaming.losses import start_undelivered_ticks
 from ..streaming.refresh import publish_baseline_version, start_refreshing_comparison
 from ..streaming.runner import AVAILABLE_NOW, reached_watermark, stage_messages, wait
 from ..streaming.service import (start_hourly_price_range, start_live_vs_baseline,
@@ -236,3 +239,28 @@ def live_days_to_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = collection_scan(spark, store, "live_days", schemas.HISTORY)
     collection_overwrite(bridge.extended_history(tables.history(spark, tables_dir), days), store, "price_history")
     return days
+
+
+def price_swings_corrected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published price swings after all messages, late ticks included."""
+    run = run_folder(spark, "corrected-swings")
+    wait(start_corrected_swings(tables.stream_messages(spark, tables_dir), f"{run}/windows", f"{run}/checkpoint",
+                                AVAILABLE_NOW))
+    return corrected_swings(spark, f"{run}/windows")
+
+
+def swing_alerts_job(spark: SparkSession, tables_dir: str, least_pct: float = 1.0) -> DataFrame:
+    """One alert for each stretch of strong price swings."""
+    run = run_folder(spark, "swing-alerts")
+    wait(start_swing_alerts(tables.stream_messages(spark, tables_dir), f"{run}/alerts", f"{run}/checkpoint",
+                            AVAILABLE_NOW, least_pct))
+    return swing_alerts(spark, f"{run}/alerts")
+
+
+def undelivered_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polled coins whose tick did not reach the topic in time."""
+    run = run_folder(spark, "undelivered-ticks")
+    store = ResultStore(f"{run}/store")
+    wait(start_undelivered_ticks(tables.stream_snapshots(spark, tables_dir), tables.stream_messages(spark, tables_dir),
+                                 store, f"{run}/checkpoint", AVAILABLE_NOW))
+    return collection_scan(spark, store, "undelivered_ticks", schemas.UNDELIVERED_TICKS)

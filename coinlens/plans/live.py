@@ -55,12 +55,12 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
 
 def received_ticks(messages: DataFrame) -> DataFrame:
     """Decoded ticks with an event time, keyed by their receive order
-    (``_received`` broker time, partition, offset)."""
-    received = messages.withColumnRenamed("timestamp", "_received")
-    ticks = decode_ticks(received, keep=("partition", "offset", "_received"),
+    (``received`` broker time, partition, offset)."""
+    received = messages.withColumnRenamed("timestamp", "received")
+    ticks = decode_ticks(received, keep=("partition", "offset", "received"),
                          fields=("timestamp", "id"))
     return (ticks.where(F.col("event_time").isNotNull())
-            .select("partition", "offset", "_received", "id", "event_time"))
+            .select("partition", "offset", "received", "id", "event_time"))
 
 
 def late_tick_report(messages: DataFrame, delay_seconds: int = 60) -> DataFrame:
@@ -70,51 +70,46 @@ def late_tick_report(messages: DataFrame, delay_seconds: int = 60) -> DataFrame:
     return late_ticks(received_ticks(messages), delay_seconds)
 
 
-# Lengths of the periods that late_ticks compares, in microseconds: a
-# millisecond, a second and an hour.
-_PERIODS = (1_000, 1_000_000, 3_600_000_000)
+# Lengths of the periods that with_latest_before compares, in microseconds.
+_SECOND, _HOUR = 1_000_000, 3_600_000_000
 
 
-def late_ticks(ticks: DataFrame, delay_seconds: int = 60) -> DataFrame:
-    """The late-tick rule over ``received_ticks`` rows.
+def with_latest_before(ticks: DataFrame) -> DataFrame:
+    """Add to each tick the largest event time of all received before it, by
+    broker time (``received``), partition and offset, as ``latest_before``.
 
-    No window holds the whole feed or a busy minute. The running maximum of a
-    tick is the largest of four: over the earlier ticks of its millisecond, the
-    earlier milliseconds of its second, the earlier seconds of its hour, and the
-    earlier hours. Ticks are shuffled once, by millisecond; their maxima are
-    taken from structs of all columns so that both uses read that shuffle."""
+    No window holds the whole feed or a busy minute. The result is the largest of
+    three: over the earlier ticks of the tick's second, the earlier seconds of its
+    hour, and the earlier hours. Ticks are shuffled once, by second; the seconds'
+    maxima are taken from structs of all columns so that both uses read that
+    shuffle."""
     # Never NULL, or the joins below would add filters that keep Spark from
     # sharing the shuffle.
     start = lambda time, length: F.coalesce(F.floor(time / F.lit(length)) * F.lit(length), F.lit(0))
-    ticks = ticks.withColumn("_period0", start(F.unix_micros("_received"), _PERIODS[0])).repartition("_period0")
-    latest = F.max(F.struct("event_time", "partition", "offset", "_received", "id"))["event_time"]
-    level = ticks.groupBy("_period0").agg(latest.alias("_max"))
-    levels = []
-    for number, length in enumerate(_PERIODS[1:], 1):
-        level = level.withColumn(f"_period{number}", start(F.col(f"_period{number - 1}"), length))
-        levels.append(level)
-        level = level.groupBy(f"_period{number}").agg(F.max("_max").alias("_max"))
-
-    def before(group: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("_max").over(earlier)
-
-    top = len(levels)
-    prior = level.select(f"_period{top}", before([], f"_period{top}").alias("_prior"))
-    for number in range(top - 1, -1, -1):
-        group = f"_period{number + 1}"
-        own = levels[number].withColumn("_own", before([group], f"_period{number}"))
-        prior = own.join(prior, group).select(
-            f"_period{number}", F.greatest("_own", "_prior").alias("_prior"))
-    earlier_rows = (Window.partitionBy("_period0").orderBy("_received", "partition", "offset")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    with_max = (ticks.withColumn("_own", F.max("event_time").over(earlier_rows))
-                .join(prior, "_period0").withColumn("_m", F.greatest("_own", "_prior")))
-    late = with_max.where(F.col("event_time") <
-                          F.col("_m") - F.make_dt_interval(secs=F.lit(delay_seconds)))
+    columns = [c for c in ticks.columns if c != "event_time"]
+    ticks = ticks.withColumn("_second", start(F.unix_micros("received"), _SECOND)).repartition("_second")
+
+    def before(group: list[str], *order: str) -> Window:
+        return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    seconds = ticks.groupBy("_second").agg(F.max(F.struct("event_time", *columns))["event_time"].alias("_max"))
+    seconds = seconds.withColumn("_hour", start(F.col("_second"), _HOUR))
+    hours = seconds.groupBy("_hour").agg(F.max("_max").alias("_max")).select(
+        "_hour", F.max("_max").over(before([], "_hour")).alias("_hours"))
+    seconds = seconds.withColumn("_seconds", F.max("_max").over(before(["_hour"], "_second"))).join(hours, "_hour").select(
+        "_second", F.greatest("_seconds", "_hours").alias("_earlier"))
+    own = F.max("event_time").over(before(["_second"], "received", "partition", "offset"))
+    return ticks.withColumn("_own", own).join(seconds, "_second").select(
+        "event_time", *columns, F.greatest("_own", "_earlier").alias("latest_before"))
+
+
+def late_ticks(ticks: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """The late-tick rule over ``received_ticks`` rows."""
+    latest = F.col("latest_before")
+    late = with_latest_before(ticks).where(
+        F.col("event_time") < latest - F.make_dt_interval(secs=F.lit(delay_seconds)))
     return late.select("partition", "offset", "id", "event_time",
-                       ((F.unix_micros("_m") - F.unix_micros("event_time")) / 1e6)
-                       .alias("lateness_seconds"))
+                       ((F.unix_micros(latest) - F.unix_micros("event_time")) / 1e6).alias("lateness_seconds"))
 
 
 def live_coin_catalog(messages: DataFrame) -> DataFrame:

@@ -41,6 +41,9 @@ SNAPSHOT_COIN = _struct(("id", StringType()), ("name", StringType()),
                         ("total_volume", DoubleType()))
 SNAPSHOT_BODY = ArrayType(SNAPSHOT_COIN)
 
+# Polls of the market endpoint.
+SNAPSHOTS = _struct(("fetched_at", TimestampType()), ("status", IntegerType()), ("body", StringType()))
+
 # Topic messages as a Kafka source delivers them.
 MESSAGES = _struct(("key", BinaryType()), ("value", BinaryType()), ("topic", StringType()),
                    ("partition", IntegerType()), ("offset", LongType()),
@@ -52,6 +55,12 @@ PRICE_CHANGE = _struct(("id", StringType()), ("name", StringType()),
                        ("min_price", DoubleType()), ("max_price", DoubleType()),
                        ("price_change_pct", DoubleType()), ("market_cap", DoubleType()))
 
+# What corrected price swings keep of a window.
+CORRECTED_WINDOW = _struct(("id", StringType()), ("name", StringType()),
+                           ("window_start", TimestampType()), ("window_end", TimestampType()),
+                           ("min_price", DoubleType()), ("max_price", DoubleType()), ("peak_supply", DoubleType()),
+                           ("late_ticks", LongType()), ("last_tick", TimestampType()))
+
 # Ticks compared with the baseline, the stream_historical_join sink.
 LIVE_VS_BASELINE = _struct(("id", StringType()), ("name", StringType()),
                            ("current_price", DoubleType()), ("circulating_supply", DoubleType()),
@@ -72,3 +81,6 @@ HOURLY_PRICE_RANGE = _struct(("id", StringType()), ("name", StringType()),
 LIVE_MARKET_BOARD = _struct(("id", StringType()), ("name", StringType()), ("event_time", TimestampType()),
                             ("current_price", DoubleType()), ("market_cap", DoubleType()),
                             ("cap_rank", IntegerType()), ("change_1h_pct", DoubleType()))
+
+# Polled coins whose tick was lost, the undelivered_ticks sink.
+UNDELIVERED_TICKS = _struct(("id", StringType()), ("fetched_at", TimestampType()))

@@ -33,13 +33,16 @@ class ResultStore:
         return {"database": self.location, "collection": name}
 
 
-def collection_overwrite(df: DataFrame, store: ResultStore, name: str) -> None:
-    """Replace the named collection whole with ``df``."""
+def collection_overwrite(df: DataFrame, store: ResultStore, name: str) -> str | None:
+    """Replace the named collection whole with ``df``. Returns the folder of the
+    new version, if the store is one."""
     target = store._target(name)
     if "path" in target:
-        df.write.format(store.format).options(**store.options).save(new_version(target["path"]))
-        return
+        version = new_version(target["path"])
+        df.write.format(store.format).options(**store.options).save(version)
+        return version
     df.write.format(store.format).mode("overwrite").options(**store.options).options(**target).save()
+    return None
 
 
 def collection_scan(spark: SparkSession, store: ResultStore, name: str,

@@ -16,6 +16,7 @@ from ..functions.columns import deviation_pct, market_cap
 from ..functions.ticks import decode_ticks
 from ..operators.series import rank_by_value_counts
 from ..sources.store import ResultStore, collection_overwrite
+from .states import OwnFolders
 
 BOARD_FIELDS = ("timestamp", "id", "name", "current_price", "circulating_supply")
 LIVE_MARKET_BOARD = "live_market_board"
@@ -70,19 +71,25 @@ def market_board(needed: DataFrame) -> DataFrame:
 
 
 def start_market_board(messages: DataFrame, store: ResultStore, state: str, checkpoint: str,
-                       trigger: dict | None = None, collection: str = LIVE_MARKET_BOARD) -> StreamingQuery:
+                       trigger: dict | None = None, collection: str = LIVE_MARKET_BOARD,
+                       keep_boards: int = 10) -> StreamingQuery:
     """Keep ``collection`` up to date with a message stream.
 
-    ``state`` is a folder that belongs to ``checkpoint``: resume with both.
-    States of batches before the last two are no longer read."""
+    ``state`` is a folder that belongs to ``checkpoint``: resume with both. Of what
+    the query writes, the last two states and the last ``keep_boards`` versions of
+    the board stay; a reader has that many batches to finish."""
     folder = lambda number: f"{state.rstrip('/')}/batch-{number}"
+    states, boards = (OwnFolders(messages.sparkSession, keep) for keep in (2, keep_boards))
 
     def process(batch: DataFrame, number: int) -> None:
         spark, ticks = batch.sparkSession, priced_ticks(batch)
         if number:
             ticks = spark.read.parquet(folder(number - 1)).select(*ticks.columns).unionByName(ticks)
         needed_ticks(ticks).write.mode("overwrite").parquet(folder(number))
-        collection_overwrite(market_board(spark.read.parquet(folder(number))), store, collection)
+        board = collection_overwrite(market_board(spark.read.parquet(folder(number))), store, collection)
+        states.add(folder(number))
+        if board:
+            boards.add(board)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.store import ResultStore, collection_append
-from ..plans.live import MATCH_FIELDS, RANGE_FIELDS, RATE_FIELDS, SWING_FIELDS
+from ..plans.live import (MATCH_FIELDS, RANGE_FIELDS, RATE_FIELDS, SWING_FIELDS, SWING_SLIDE, SWING_WINDOW,
+                          WATERMARK_DELAY)
 from . import live
 
 PRICE_CHANGE = "price_change"
@@ -28,9 +29,11 @@ HOURLY_PRICE_RANGE = "hourly_price_range"
 
 
 def start_price_swings(messages: DataFrame, store: ResultStore, checkpoint: str,
-                       trigger: dict | None = None, collection: str = PRICE_CHANGE) -> StreamingQuery:
-    """Append each closed five-minute window's price swing to ``collection``."""
-    swings = live.price_swings(live.stream_ticks(messages, SWING_FIELDS))
+                       trigger: dict | None = None, collection: str = PRICE_CHANGE, size: str = SWING_WINDOW,
+                       slide: str = SWING_SLIDE, delay: str = WATERMARK_DELAY) -> StreamingQuery:
+    """Append the price swing of each closed window to ``collection``: windows of
+    length ``size`` that start every ``slide`` and wait ``delay`` for late ticks."""
+    swings = live.price_swings(live.stream_ticks(messages, SWING_FIELDS), size, slide, delay)
     return collection_append(swings, store, collection, checkpoint, trigger)
 
 

@@ -52,5 +52,10 @@ def stream_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.readStream.schema(schemas.MESSAGES).parquet(glob_of(path))
 
 
+def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The polls of the market read as a file stream, like the topic."""
+    return spark.readStream.schema(schemas.SNAPSHOTS).parquet(glob_of(table_path(root, MARKET_SNAPSHOTS)))
+
+
 def glob_of(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"

@@ -162,3 +162,12 @@ def test_snapshot_conversion_runs_on_a_stream(spark, small_dir, tmp_path):
     store = ResultStore(str(tmp_path / "out"))
     run_until_caught_up(snapshot_to_ticks(stream), store, "ticks", str(tmp_path / "cp"))
     assert spark_rows(collection_scan(spark, store, "ticks", batch.schema)) == spark_rows(batch)
+
+
+def test_only_standard_json_is_decoded(spark):
+    """Values made up for the test: one sound, the others not quite JSON."""
+    values = ['{"id":"a","current_price":1}', "{'id':'a'}", "[{'id':'a'}]", '[{"id":"a"}]', '{"id":"a","current_price":NaN}',
+              '{"id":"a"},{" end of value ":true}', '{"id":"a"},{" end of value ":true}]', '{"id":"a"} x', ""]
+    rows = spark.createDataFrame([(n, value.encode()) for n, value in enumerate(values)], "offset long, value binary")
+    found = {row.offset: (row.id, row.sound) for row in decode_ticks(rows, keep=("offset",), valid="sound").collect()}
+    assert found == {n: ("a", True) if n == 0 else (None, False) for n in range(len(values))}

@@ -68,7 +68,7 @@ def test_busy_minute_of_ticks(spark):
     ticks = [(i % 3, i, start + dt.timedelta(microseconds=i * 7919 % 40_000 * 500), f"c{i % 5}",
               start + dt.timedelta(seconds=i * 31 % 600)) for i in range(4000)]
     received = spark.createDataFrame(
-        ticks, "partition int, offset long, _received timestamp, id string, event_time timestamp")
+        ticks, "partition int, offset long, received timestamp, id string, event_time timestamp")
     expected, latest = [], None
     for partition, offset, _, _, event in sorted(ticks, key=lambda t: (t[2], t[0], t[1])):
         if latest and event < latest - dt.timedelta(minutes=1):
