@@ -131,8 +131,17 @@ def test_lost_ticks(spark, data_root, folder):
 
 def test_a_lost_tick_is_listed_once_over_runs(spark, data_root, tmp_path):
     path, store = f"{data_root}/sf0.01", ResultStore(str(tmp_path / "store"))
-    in_runs(spark, path, str(tmp_path / "topic"), lambda messages: start_undelivered_ticks(
-        tables.stream_snapshots(spark, path), messages, store, str(tmp_path / "checkpoint"), AVAILABLE_NOW))
+    polls = tables.read_table(spark, path, tables.MARKET_SNAPSHOTS)
+    times = sorted(row.fetched_at for row in polls.select("fetched_at").distinct().collect())
+    parts = iter([times[:1], times[1:-1], times[-1:]])
+
+    def start(messages):
+        # Polls go on as messages do: without new ones the watermark stands still.
+        stage_messages(spark, polls.where(F.col("fetched_at").isin(next(parts))), str(tmp_path / "polls"))
+        return start_undelivered_ticks(spark.readStream.schema(schemas.SNAPSHOTS).parquet(str(tmp_path / "polls")), messages,
+                                       store, str(tmp_path / "checkpoint"), AVAILABLE_NOW)
+
+    in_runs(spark, path, str(tmp_path / "topic"), start, (0.15, 0.3))
     found = collection_scan(spark, store, "undelivered_ticks", schemas.UNDELIVERED_TICKS)
     whole = live.undelivered_ticks_job(spark, path)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect()))
