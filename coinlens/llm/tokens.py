@@ -7,7 +7,8 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
+from operator import not_
 
 import numpy as np
 from pyspark import Broadcast
@@ -19,8 +20,10 @@ from .words import word_blocks
 
 #: Texts are split into words by about this many bytes at a time.
 GROUP_BYTES = 4 << 20
-#: Words kept per process; after that it starts again.
+#: Words kept per process, and pieces of words. Beyond that, those that the
+#: latest texts don't hold go.
 KNOWN_WORDS = 400_000
+KNOWN_PIECES = 600_000
 
 #: Settings of tokenizers that drop white space and never look across it, so
 #: that a text's ids are those of its words in turn.
@@ -37,7 +40,11 @@ WORDWISE = {
 #: Words of these characters are split here as that pattern splits them.
 _LETTERS = "a-zß-öø-ÿ"
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
+_PIECES = re.compile(f"\n|'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9\n]+")
+#: A stop or comma at the end of a word is a piece of its own.
+_STOPS = re.compile(rb"[.,](?=[ \n])(?<=[a-z0-9].)")
+#: Stands between words while their ids are in one row; no id is as large.
+_GAP = b"\xff" * 4
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -74,6 +81,7 @@ class Encoder:
         suffix = model.get("end_of_word_suffix")
         self.wordwise = bool(suffix) and all(settings[k] == v for k, v in WORDWISE.items())
         self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {"\n": _GAP}
         if self.wordwise:
             self.model = Tokenizer(self.tokenizer.model)
             self.model.pre_tokenizer = Sequence(
@@ -93,7 +101,7 @@ class Encoder:
                 group, size = [], 0
                 yield b"".join(ids for words in word_blocks(text, lower=False) for ids in self._ids([words]))
                 continue
-            group.append(text.split())
+            group.append(_fewer_forms(text).split())
             size += len(text)
             if size > GROUP_BYTES:
                 yield from self._ids(group)
@@ -101,10 +109,10 @@ class Encoder:
         yield from self._ids(group)
 
     def _ids(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        new = set().union(*texts).difference(self.words)
+        used = set().union(*texts)
+        new = used.difference(self.words)
         if len(self.words) + len(new) > KNOWN_WORDS:
-            self.words.clear()
-            new = set().union(*texts)
+            self.words = {word: self.words[word] for word in used.difference(new)}
         self._learn(new)
         for words in texts:
             yield b"".join(map(self.words.__getitem__, words))
@@ -115,22 +123,31 @@ class Encoder:
 
     def _learn(self, new: set[bytes]) -> None:
         """Encode words: the plain ones by the model alone, others in full."""
-        split = {}
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            if _PLAIN.fullmatch(text) and "<|" not in text:
-                split[word] = _PIECES.findall(text.lower())
-            else:
-                self.words[word] = self._whole(word)
-        pieces = list(set().union(*split.values()))
-        known: dict[str, bytes] = {}
-        for at in range(0, len(pieces), 5000):
-            part = pieces[at:at + 5000]
+        words, texts = list(new), b"\n".join(new).decode("utf-8", "replace").split("\n")
+        plain = [_PLAIN.fullmatch(text) is not None and "<|" not in text for text in texts]
+        for word in compress(words, map(not_, plain)):
+            self.words[word] = self._whole(word)
+        if not any(plain):
+            return
+        pieces = _PIECES.findall("\n".join(compress(texts, plain)).lower())
+        used = set(pieces)
+        missing = list(used.difference(self.pieces))
+        if len(self.pieces) + len(missing) > KNOWN_PIECES:
+            self.pieces = {piece: self.pieces[piece] for piece in used.difference(missing)} | {"\n": _GAP}
+        for at in range(0, len(missing), 5000):
+            part = missing[at:at + 5000]
             ids = np.array(self.model.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
             ends = [0, *((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()]
             if len(ends) != len(part) + 1:
                 raise ValueError("the tokenizer's model does not end every word")
             data = ids.tobytes()
-            known.update(zip(part, (data[a:b] for a, b in pairwise(ends))))
-        for word, own in split.items():
-            self.words[word] = b"".join(map(known.__getitem__, own))
+            self.pieces.update(zip(part, (data[a:b] for a, b in pairwise(ends))))
+        ids = b"".join(map(self.pieces.__getitem__, pieces)).split(_GAP)
+        self.words.update(zip(compress(words, plain), ids, strict=True))
+
+
+def _fewer_forms(text: bytes) -> bytes:
+    """The text with the same ids but fewer different words. The tokenizer looks
+    for its control tokens before it changes the case, so texts that may hold one
+    stay as they are."""
+    return text if b"<|" in text else _STOPS.sub(rb" \g<0>", text.lower())
