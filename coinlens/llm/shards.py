@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 
 from .workspace import settled
 
-LISTED = "shard int, path string, bytes long, records long"
+LISTED = "shard int, path string, bytes long, records long, units long"
 
 
 def write_shards(rows: DataFrame, folder: str, suffix: str,
-                 write: Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], int]) -> DataFrame:
+                 write: Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], tuple[int, int]]) -> DataFrame:
     """Write each non-empty partition of ``rows`` to a file of its own.
 
     ``write`` gets the open file and the partition's Arrow batches and returns
-    how many records it wrote. The result lists the files: ``shard`` (the
-    number of the partition), ``path``, ``bytes`` and ``records``. It is kept
+    how many records it wrote, and of how many units. The result lists the files:
+    ``shard`` (the number of the partition), ``path``, ``bytes``, ``records`` and
+    ``units``. It is kept
     in the shared folder, and only files in it count: a task that is run again
     writes a new file, so a lost or repeated task can't spoil the result.
     ``folder`` is any location that pyarrow can write to.
@@ -37,13 +38,13 @@ def write_shards(rows: DataFrame, folder: str, suffix: str,
         system.create_dir(place.rpartition("/")[0], recursive=True)
         try:
             with system.open_output_stream(place, compression=None) as file:
-                records = write(file, _chain(first, batches))
+                records, units = write(file, _chain(first, batches))
         except BaseException:
             system.delete_file(place)
             raise
         yield pa.RecordBatch.from_pydict(
             {"shard": pa.array([shard], pa.int32()), "path": [path],
-             "bytes": [system.get_file_info(place).size], "records": [records]})
+             "bytes": [system.get_file_info(place).size], "records": [records], "units": [units]})
 
     return settled(rows.mapInArrow(run, LISTED))
 

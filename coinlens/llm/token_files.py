@@ -47,13 +47,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
                        text.cast("binary").alias("text"))
     rows = rows.repartitionByRange("id", "hash").sortWithinPartitions("id", "hash").select("id", "text")
 
-    def write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> int:
+    def write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> tuple[int, int]:
         return _write(file, batches, encoder(content), end)
 
     return write_shards(rows, folder, ".tokens", write)
 
 
-def _write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch], encoding: Encoder, end: int) -> int:
+def _write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch], encoding: Encoder, end: int) -> tuple[int, int]:
     largest = max(end, encoding.tokenizer.get_vocab_size() - 1)
     kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
     numbers, sizes, missing = [], [], 0
@@ -71,7 +71,7 @@ def _write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch], encoding: Enc
         file.write(part)
     file.write(struct.pack(FOOTER, MAGIC, kind.itemsize, sum(sizes) * kind.itemsize, *map(len, parts),
                            missing, first))
-    return len(sizes)
+    return len(sizes), sum(sizes)
 
 
 class TokenFile:
@@ -112,11 +112,7 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id", batch_ids: int =
     ``batch_ids`` ids at once.
     """
     listed = sorted(files.collect(), key=lambda row: row.shard)
-    lengths = []
-    for row in listed:
-        with opened(row.path) as file:
-            lengths.append(TokenFile(file).length)
-    starts = list(accumulate(lengths, initial=0))
+    starts = accumulate((row.units for row in listed), initial=0)
     rows = files.sparkSession.createDataFrame(
         [(row.path, start) for row, start in zip(listed, starts)], "path string, start long")
 

@@ -19,6 +19,7 @@ MAGIC = b"\x1f\x8b\x08"
 #: Compressed bytes that are decoded to see whether a member starts here.
 PROBE = 1 << 16
 CHUNK = 1 << 20
+AHEAD = 4 << 20
 SPLIT_BYTES = 64 << 20
 #: Payloads from this size on are stored once.
 SHARED_BYTES = 100
@@ -45,13 +46,13 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
               .agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     when = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> int:
-        count = 0
+    def write(file: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> tuple[int, int]:
+        count = size = 0
         for batch in batches:
             for values in zip(*batch.columns):
                 file.write(_member(*(value.as_py() for value in values), when))
-                count += 1
-        return count
+                count, size = count + 1, size + len(values[2].as_py())
+        return count, size
 
     return write_shards(rows.join(firsts, "digest", "left").select("id", "url", "payload", "digest", "first"),
                         folder, ".warc.gz", write)
@@ -103,12 +104,28 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
         for batch in batches:
             for path, start, stop in zip(*(column.to_pylist() for column in batch.columns)):
                 with opened(path) as file:
-                    yield from _batches(_record(data) for data in members(file, start, stop))
+                    yield from _batches(_record(data) for data in members(ReadAhead(file), start, stop))
 
     return ranges.mapInArrow(run, RECORD)
 
 
-def members(file: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
+class ReadAhead:
+    """Reads a file in large pieces, of which callers get overlapping parts."""
+
+    def __init__(self, file: pa.NativeFile, ahead: int = AHEAD):
+        self.file, self.ahead, self.start, self.data, self.length = file, ahead, 0, b"", file.size()
+
+    def size(self) -> int:
+        return self.length
+
+    def read_at(self, size: int, at: int) -> bytes:
+        end = min(at + size, self.length)
+        if at < self.start or end > self.start + len(self.data):
+            self.start, self.data = at, self.file.read_at(max(size, self.ahead), at)
+        return self.data[at - self.start:end - self.start]
+
+
+def members(file: pa.NativeFile | ReadAhead, start: int, stop: int) -> Iterator[bytes]:
     """The decoded records that start in a range of a file."""
     at = _next_member(file, start, stop)
     while at is not None and at < stop:

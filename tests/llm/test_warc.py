@@ -69,3 +69,26 @@ def test_pages(spark, small_dir):
 def test_no_rows(spark, pages):
     files = warc.write_warc(pages.where("false"), new_folder(spark, "w"))
     assert warc.read_warc(files).collect() == []
+
+
+def test_archives_are_read_about_once(tmp_path):
+    """Small records made up for the test."""
+    path = tmp_path / "a.warc.gz"
+    path.write_bytes(b"".join(warc._member(n, None, f"page {n} {n ** 9}".encode() * 20, "x", None, "now") for n in range(20_000)))
+
+    class Counted:
+        read = 0
+
+        def size(self):
+            return path.stat().st_size
+
+        def read_at(self, size, at):
+            with path.open("rb") as file:
+                file.seek(at)
+                data = file.read(size)
+            self.read += len(data)
+            return data
+
+    counted = Counted()
+    assert sum(1 for _ in warc.members(warc.ReadAhead(counted), 0, path.stat().st_size)) == 20_000
+    assert counted.read < 2 * path.stat().st_size
