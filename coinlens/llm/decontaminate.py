@@ -18,6 +18,8 @@ from .words import PLAIN, word_blocks
 
 WINDOW = 13
 BLOCK_BYTES = 2 << 20
+#: Automata that a Python process keeps; each takes about 50 times its text.
+KEPT_BLOCKS = 4
 
 RESULT = ("struct<n_words: bigint, n_hit: bigint, items: array<string>, "
           "spans: array<struct<start: bigint, end: bigint>>>")
@@ -40,17 +42,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     rows and items change nothing. A column named ``contamination`` is replaced.
 
     The items are held by an automaton in each Python process, so they are
-    taken in blocks of at most ``block_bytes`` of text (or one item). Test sets
-    usually fit one block; with more, each batch of texts is scanned once for
-    every block, and memory stays the same.
+    taken in blocks of at most ``block_bytes`` of text (or one item). Each batch of
+    texts is scanned once for every block. Automata are built once per process,
+    and once per batch if there are more than ``KEPT_BLOCKS``.
     """
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(block) for block in _blocks(benchmark, item_id, item_text, block_bytes)]
 
-    def scan(text: bytes) -> tuple:
-        return _scan(text, blocks, window)
+    def scan(texts: list[bytes]) -> list[tuple]:
+        return _scan(texts, blocks, window)
 
-    return annotate(docs, "contamination", RESULT, scan, text_col, keep)
+    return annotate(docs, "contamination", RESULT, scan, text_col, keep, together=True)
 
 
 def contaminated(share: int = 20):
@@ -74,7 +76,7 @@ def _blocks(benchmark: DataFrame, item_id: str, item_text: str, limit: int) -> I
         yield block
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=KEPT_BLOCKS)
 def _automaton(block: Broadcast, window: int) -> tuple[ahocorasick.Automaton, list[list[bytes]]]:
     """An automaton over the items' words, and those words.
 
@@ -102,27 +104,28 @@ def _line(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _scan(text: bytes, blocks: list[Broadcast], window: int) -> tuple:
-    plain = text.translate(PLAIN)
-    found: set[str] = set()
-    hits: list[tuple[int, int]] = []
-    total = 0
+def _scan(texts: list[bytes], blocks: list[Broadcast], window: int) -> list[tuple]:
+    found: list[set[str]] = [set() for _ in texts]
+    hits: list[list[tuple[int, int]]] = [[] for _ in texts]
     for block in blocks:
         automaton, items = _automaton(block, window)
-        total, rest = 0, []
-        for new in word_blocks(plain):
-            words = rest + new
-            first = total - len(rest)
-            for start, end, item in _runs(words, automaton, items, window):
-                hits.append((first + start, first + end))
-                found.add(block.value[item][0])
-            total += len(new)
-            rest = words[-(window - 1):] if window > 1 else []
-    if not blocks:
-        total = sum(map(len, word_blocks(plain)))
-    merged = _merged(hits)
-    return (total, sum(end - start for start, end in merged), sorted(found),
-            _offsets(text, plain, merged))
+        for text, own, places in zip(texts, found, hits):
+            total, rest = 0, []
+            for new in word_blocks(text.translate(PLAIN)):
+                words = rest + new
+                first = total - len(rest)
+                for start, end, item in _runs(words, automaton, items, window):
+                    places.append((first + start, first + end))
+                    own.add(block.value[item][0])
+                total += len(new)
+                rest = words[-(window - 1):] if window > 1 else []
+    return [_result(text, own, places) for text, own, places in zip(texts, found, hits)]
+
+
+def _result(text: bytes, items: set[str], hits: list[tuple[int, int]]) -> tuple:
+    plain, merged = text.translate(PLAIN), _merged(hits)
+    return (sum(map(len, word_blocks(plain))), sum(end - start for start, end in merged), sorted(items),
+            _offsets(text, plain, merged) if merged else [])
 
 
 def _runs(words: list[bytes], automaton: ahocorasick.Automaton, items: list[list[bytes]],

@@ -65,7 +65,7 @@ def test_texts_longer_than_a_block(tables, monkeypatch):
         value = [(i, " ".join(w).encode()) for (i, w) in items if w]
 
     for text in texts:
-        total, hit, found, _ = dec._scan((text or "").encode(), [Held], 13)
+        (total, hit, found, _), = dec._scan([(text or "").encode()], [Held], 13)
         assert (total, hit, found) == brute(text, items)
 
 
@@ -87,3 +87,16 @@ def test_no_rows_and_odd_texts(docs, no_docs, tables, texts):
     assert dec.contamination(no_docs, benchmark).collect() == []
     rows = dec.contamination(docs, benchmark.where("false")).collect()
     assert sorted(r.contamination.n_words for r in rows) == sorted(len(WORD.findall(lower(t))) for _, t in texts)
+
+
+def test_automata_are_built_once_for_a_few_blocks():
+    class Held:
+        def __init__(self, n):
+            self.value = [(str(n), f"one{n} two three".encode())]
+
+    blocks = list(map(Held, range(3)))
+    dec._automaton.cache_clear()
+    for _ in range(5):
+        found = dec._scan([b"x one1 two three", b"one0 two", b"one2 TWO Three"], blocks, 3)
+        assert [row[:3] for row in found] == [(4, 3, ["1"]), (2, 0, []), (3, 3, ["2"])]
+    assert dec._automaton.cache_info().misses == 3
