@@ -44,7 +44,7 @@ def parsed(formatted: Column) -> Column:
     """The turns of a formatted text as structs ``role`` and ``text``.
 
     Text up to the next turn end must be one header and content without any
-    other header; if not, both fields are null.
+    other header; if not, both fields are null. So is a role that can't be decoded.
     """
     parts = F.split(formatted, TURN_END)
     parts = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
@@ -52,7 +52,7 @@ def parsed(formatted: Column) -> Column:
     def turn(part: Column) -> Column:
         label = F.regexp_extract(part, f"^### ({_LABEL}): ", 1)
         content = F.substring(part, F.length(label) + 7, F.length(part))
-        role = F.url_decode(F.substring(label, F.lit(2), F.length(label)))
+        role = F.try_url_decode(F.substring(label, F.lit(2), F.length(label)))
         for name, own in LABELS.items():
             role = F.when(label == own, name).otherwise(role)
         sound = (label != "") & ~F.rlike(content, F.lit(f"### {_LABEL}: "))

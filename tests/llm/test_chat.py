@@ -53,3 +53,12 @@ def test_repeated_and_missing_rows(spark):
     got = {r.conv_id: r.n_turns for r in chat.read_back(chat.format_conversations(turns)).collect()}
     assert got == {None: 2, 4: 3}
     assert chat.read_back(chat.format_conversations(turns.where(F.lit(False)))).collect() == []
+
+
+def test_labels_that_cannot_be_decoded_come_back(spark):
+    """Texts made up for the test, with a turn end and a broken role label."""
+    texts = ["x</turn>### =%: y", "x</turn>### =%zz: y", "### =%: ", "</turn>### =%4: \\"]
+    rows = spark.createDataFrame([(n, 0, "user", text) for n, text in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    found = chat.format_conversations(rows).select("conv_id", "faithful", chat.parsed(F.col("formatted")).alias("turns")).collect()
+    assert {row.conv_id: (row.faithful, [tuple(turn) for turn in row.turns]) for row in found} == {
+        n: (True, [("user", text)]) for n, text in enumerate(texts)}
