@@ -145,9 +145,10 @@ def _watched(blocks: Iterator[list[bytes]], places: list[tuple[int, str]],
         line = b" %s " % b" ".join(words)
         for phrase, label in PHRASES.items():
             find, size = f" {phrase} ".encode(), phrase.count(" ") + 1
-            at = line.find(find)
+            at, start, seen = line.find(find), 0, 0
             while at >= 0:
-                start = line.count(b" ", 0, at)
+                start += line.count(b" ", seen, at)
+                seen = at
                 if start + size > len(rest):
                     places.append((counts[0] - len(rest) + start, label))
                 at = line.find(find, at + 1)
