@@ -102,30 +102,82 @@ def _counted(counts: Counter) -> pa.RecordBatch:
         [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
+#: Pairs of units as rows of many pairs each: the pair (the first unit times the
+#: number of units, plus the second), in order, as differences, and its count.
+PACKED = "pairs binary, counts binary"
+
+
 def count_pairs(docs: DataFrame, units: Units) -> DataFrame:
-    """How often each unit follows each other one, over all texts; an end comes
-    before every text. Returns ``pair``, the first unit times the number of units
-    plus the second, and ``n``, kept in the shared folder."""
+    """How often each unit follows each other one, over all texts, in rows as in
+    ``PACKED``, kept in the shared folder. An end comes before every text.
+
+    Tasks send each other counts in large pieces, one for each of ``parts`` groups
+    of pairs, so that Spark handles few rows."""
     spark, size = docs.sparkSession, units.size
     known = spark.sparkContext.broadcast(units)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for batch in batches:
             for text in batch.column(0):
                 for _, _, own in _units(text.as_py(), known.value):
                     waiting.append(own[:-1] * size + own[1:])
                     held += len(own)
-                    if held > HELD:
-                        yield from _rows(*np.unique(np.concatenate(waiting), return_counts=True))
+                    if held > HELD // 2:
+                        yield dealt(*np.unique(np.concatenate(waiting), return_counts=True))
                         waiting, held = [], 0
         if waiting:
-            yield from _rows(*np.unique(np.concatenate(waiting), return_counts=True))
+            yield dealt(*np.unique(np.concatenate(waiting), return_counts=True))
+
+    def dealt(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        # The upper bits of the product depend on all bits of the pair.
+        part = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(parts)
+        order = np.argsort(part.astype(np.int32), kind="stable")
+        ends = np.searchsorted(part[order], np.arange(1, parts))
+        rows = [(number, *_packed(*own)) for number, own in enumerate(
+            zip(np.split(pairs[order], ends), np.split(counts[order], ends))) if len(own[0])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "pairs", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for pairs, counts in _unpacked(batches):
+            waiting.append((pairs, counts))
+            held += len(pairs)
+            if held > HELD:
+                waiting = [_summed(waiting)]
+                # What is left stays, so wait for as much again.
+                held = 0
+        if waiting:
+            pairs, counts = _summed(waiting)
+            for at in range(0, len(pairs), FLUSH):
+                row = _packed(pairs[at:at + FLUSH], counts[at:at + FLUSH])
+                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["pairs", "counts"])
 
     path = new_folder(spark, "pairs")
-    docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).write.parquet(path)
-    return spark.read.schema("pair long, n long").parquet(path)
+    rows = docs.select("text").mapInArrow(count, f"part int, {PACKED}").repartitionById(parts, F.col("part")).select("pairs", "counts")
+    rows.mapInArrow(merge, PACKED).write.parquet(path)
+    return spark.read.schema(PACKED).parquet(path)
+
+
+def _packed(pairs: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    return np.diff(pairs, prepend=0).astype("<i8").tobytes(), counts.astype("<i8").tobytes()
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for pairs, counts in zip(batch.column(0), batch.column(1)):
+            yield np.cumsum(np.frombuffer(pairs.as_buffer(), "<i8")), np.frombuffer(counts.as_buffer(), "<i8")
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs in order, each once."""
+    pairs, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[starts], np.add.reduceat(counts[order], starts)
 
 
 def _rows(pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -216,10 +268,9 @@ def group_table(pairs: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, total = known.value, np.zeros(size * size, np.int64)
-        for batch in batches:
-            first, second = np.divmod(batch.column(0).to_numpy(), len(groups))
-            cells = groups[first].astype(np.int64) * size + groups[second]
-            np.add.at(total, cells, batch.column(1).to_numpy())
+        for pairs, counts in _unpacked(batches):
+            first, second = np.divmod(pairs, len(groups))
+            np.add.at(total, groups[first].astype(np.int64) * size + groups[second], counts)
         found = np.flatnonzero(total)
         yield from _rows(found, total[found])
 
@@ -250,9 +301,9 @@ def best_classes(pairs: DataFrame, own: np.ndarray, table: np.ndarray) -> np.nda
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            held += batch.num_rows
+        for part in _unpacked(batches):
+            waiting.append(part)
+            held += len(part[0])
             if held > HELD // 2:
                 yield from _neighbours(waiting, known.value, classes)
                 waiting, held = [], 0
@@ -278,11 +329,11 @@ def best_classes(pairs: DataFrame, own: np.ndarray, table: np.ndarray) -> np.nda
     return new
 
 
-def _neighbours(batches: list[pa.RecordBatch], own: np.ndarray, classes: int) -> Iterator[pa.RecordBatch]:
+def _neighbours(parts: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray, classes: int) -> Iterator[pa.RecordBatch]:
     """Each unit with how often each class comes after and before it: the count
     times twice the number of classes, plus the class, or that and ``classes``."""
-    first, second = np.divmod(np.concatenate([b.column(0).to_numpy() for b in batches]), len(own))
-    counts = np.concatenate([b.column(1).to_numpy() for b in batches])
+    pairs, counts = (np.concatenate(column) for column in zip(*parts))
+    first, second = np.divmod(pairs, len(own))
     keys = np.concatenate([first * 2 * classes + own[second], second * 2 * classes + classes + own[first]])
     order = np.argsort(keys)
     keys, counts = keys[order], np.concatenate([counts, counts])[order]
