@@ -38,9 +38,9 @@ PAGE = 1 << 13
 #: Words up to this length are compared many at a time.
 WIDTH = 32
 #: Rows that a task searches at once, in whole subtrees.
-SEARCHED = 200_000
+SEARCHED = 100_000
 #: Different words that a task counts before it passes their counts on.
-COUNTED = 300_000
+COUNTED = 150_000
 
 _GROUP = np.array([FREQUENT.find(chr(c)) if chr(c) in FREQUENT else len(FREQUENT) + c % (GROUPS - len(FREQUENT))
                    for c in range(256)])
@@ -219,8 +219,11 @@ def _near(rows: pa.Table, ratio: int) -> pa.RecordBatch:
     codes = levels.view(">u8")
     order = np.lexsort((*codes.T[::-1], lost > 0, subtree))
     levels, codes, subtree, lost = levels[order, :GROUPS - DEALT].astype(np.int16), codes[order], subtree[order], lost[order]
-    pairs = [(order[a], order[b]) for a, b in _candidates(levels, codes, subtree, lost)]
-    pairs = [(a[near], b[near]) for a, b in pairs for near in [words.one_apart(a, b)] if near.any()]
+    pairs = []
+    for a, b in _gathered(_candidates(levels, codes, subtree, lost)):
+        a, b = order[a], order[b]
+        near = words.one_apart(a, b)
+        pairs.append((a[near], b[near]))
     one = np.concatenate([x for pair in pairs for x in pair] or [np.zeros(0, np.int64)])
     two = np.concatenate([x for pair in pairs for x in pair[::-1]] or [np.zeros(0, np.int64)])
     count = np.bincount(one, minlength=len(n))
@@ -238,6 +241,19 @@ def _near(rows: pa.Table, ratio: int) -> pa.RecordBatch:
         "near": pa.array([best[i].decode("latin-1") if i in best else None for i in own], pa.string())})
 
 
+def _gathered(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in larger portions."""
+    held, size = [], 0
+    for pair in pairs:
+        held.append(pair)
+        size += len(pair[0])
+        if size > SEARCHED:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def _candidates(levels: np.ndarray, codes: np.ndarray, subtree: np.ndarray,
                 lost: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows, each once, whose words may be near by their letter counts."""
