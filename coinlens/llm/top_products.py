@@ -10,6 +10,7 @@ sum, and stops where it falls below the query's k-th best score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -25,6 +26,8 @@ from .workspace import settled
 BLOCK, PART = 256, 1 << 16
 #: Vectors, chosen by a hash of their ids, to which similar ones are gathered.
 PIVOTS = 64
+#: Queries that a task answers together.
+ASKED = 512
 _NONE = np.iinfo(np.int64).min
 _BLOCKS = "part int, kind int, ids binary, weights binary, least binary"
 
@@ -90,17 +93,21 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 2
     visits = blocks.where("kind = 0").unionByName(everywhere).repartitionById(parts, F.col("part"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
-                    part, held = row["part"], Blocks(kind)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, own in groupby(rows, lambda row: row["part"]):
+            held, asks = Blocks(kind), []
+            for row in own:
                 ids = np.frombuffer(row["ids"], np.int64)
                 weights = np.frombuffer(row["weights"], kind).reshape(len(ids), -1)
-                if row["kind"]:
-                    yield from held.best(ids, weights, np.frombuffer(row["least"], np.int64), k)
-                else:
+                if not row["kind"]:
                     held.add(ids, weights)
+                    continue
+                asks.append((ids, weights, np.frombuffer(row["least"], np.int64)))
+                if sum(len(ids) for ids, *_ in asks) >= ASKED:
+                    yield held.best(*map(np.concatenate, zip(*asks)), k)
+                    asks = []
+            if asks:
+                yield held.best(*map(np.concatenate, zip(*asks)), k)
 
     found = visits.sortWithinPartitions("part", "kind").mapInArrow(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -142,7 +149,7 @@ def _block(part: int, rows: pa.Table, kind: np.dtype, k: int) -> pa.RecordBatch:
 
 
 class Blocks:
-    """The blocks of one part, searched for a few hundred queries at a time."""
+    """The blocks of one part, searched for many queries at a time."""
 
     def __init__(self, kind: np.dtype):
         self.kind, self.blocks, self.ends = kind, [], None
@@ -156,7 +163,7 @@ class Blocks:
             self.ends = [np.array([end(block, axis=0) for _, block in self.blocks]).T for end in (np.max, np.min)]
         return np.maximum(weights, 0) @ self.ends[0] + np.minimum(weights, 0) @ self.ends[1]
 
-    def best(self, asks: np.ndarray, weights: np.ndarray, least: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    def best(self, asks: np.ndarray, weights: np.ndarray, least: np.ndarray, k: int) -> pa.RecordBatch:
         """The up to ``k`` best vectors of the part for each query, less those
         that score below ``least``."""
         bounds = self.bounds(weights)
@@ -181,8 +188,8 @@ class Blocks:
                 scores[own], ids[own] = np.take_along_axis(both, first, 1), np.take_along_axis(names, first, 1)
                 least[own] = np.maximum(least[own], scores[own, -1])
         row, column = np.nonzero((scores != _NONE) & (scores >= least[:, None]))
-        yield pa.RecordBatch.from_arrays([pa.array(asks[row]), pa.array(ids[row, column]), pa.array(scores[row, column])],
-                                         ["query_id", "id", "score"])
+        return pa.RecordBatch.from_arrays([pa.array(asks[row]), pa.array(ids[row, column]), pa.array(scores[row, column])],
+                                          ["query_id", "id", "score"])
 
 
 def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,5 +61,5 @@ def test_blocks_below_the_bound_are_not_scored():
         held.add(np.arange(10) + 10 * level, np.full((10, 4), level, np.float32))
     held.bounds(np.ones((1, 4), np.float32))
     held.blocks[0] = None  # would fail if it were opened
-    batch, = held.best(np.array([99]), np.ones((1, 4), np.float32), np.array([-100]), 5)
+    batch = held.best(np.array([99]), np.ones((1, 4), np.float32), np.array([-100]), 5)
     assert batch.column(1).to_pylist() == [30, 31, 32, 33, 34]
