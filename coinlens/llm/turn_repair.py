@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructField, StructType
 #: What an edit costs, and what a truncated turn costs if it is not deleted.
 COSTS = {"D": 4, "I": 3, "K": 0, "R": 3}
 TRUNCATED = 3
+#: Edits that a task passes on together.
+EDITS = 50_000
 #: Fault letters of turns that can't stay, and of truncated ones.
 BLANK, DUPLICATE, CUT, SOUND = "b", "d", "t", ""
 #: The initials of two roles that may follow each other.
@@ -169,14 +171,24 @@ def repair_turns(turns: DataFrame, conversation_col: str = "conv_id", **columns:
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                edits, roles = cheapest_edits(list(zip(batch.column(1)[at].as_py(), batch.column(2)[at].as_py())))
-                letters = np.frombuffer(edits.encode(), "S1")
-                own = letters != b"I"
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.full(len(letters), at))), pa.array(np.arange(len(letters))),
-                    pa.array(np.cumsum(own).astype(np.int32), mask=~own), pa.array(list(edits), pa.string()),
-                    pa.array(list(roles), pa.string())], schema.names)
+            found, size = [], 0
+            for at, runs in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                found.append((at, *cheapest_edits(list(zip(*runs)))))
+                size += len(found[-1][1])
+                if size >= EDITS or at == batch.num_rows - 1:
+                    yield rows_of(batch.column(0), found)
+                    found, size = [], 0
+
+    def rows_of(keys: pa.Array, found: list[tuple[int, str, str]]) -> pa.RecordBatch:
+        at, edits, roles = zip(*found)
+        sizes = np.array([len(own) for own in edits])
+        own = np.frombuffer("".join(edits).encode(), np.uint8) != ord("I")
+        starts = np.cumsum(sizes) - sizes
+        passed = np.append(0, np.cumsum(own))
+        return pa.RecordBatch.from_arrays([
+            keys.take(pa.array(np.repeat(at, sizes))), pa.array(np.arange(len(own)) - np.repeat(starts, sizes)),
+            pa.array((passed[1:] - np.repeat(passed[starts], sizes)).astype(np.int32), mask=~own),
+            pa.array(list("".join(edits)), pa.string()), pa.array(list("".join(roles)), pa.string())], schema.names)
 
     role = F.when(F.col("edit").isin("K", "D"), F.col("role")).when(F.col("wrote") == "u", "user").otherwise("assistant")
     return runs.mapInArrow(edit, schema).join(rows, ["key", "number"], "left").select(
@@ -205,8 +217,9 @@ def repair_report(edits: DataFrame, conversation_col: str = "conv_id") -> DataFr
             yield from batch.to_pylist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, own in groupby(turns(batches), lambda row: row["key"]["id"]):
-            yield pa.RecordBatch.from_pylist([{conversation_col: key, **_summary(own)}], to_arrow_schema(schema))
+        found = ({conversation_col: key, **_summary(own)} for key, own in groupby(turns(batches), lambda row: row["key"]["id"]))
+        while rows := list(islice(found, 500)):
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
     return rows.repartition("key").sortWithinPartitions("key", "place").mapInArrow(run, schema)
 
