@@ -27,8 +27,9 @@ FLUSH = 500_000
 #: Up to so many places in the notices are sent to every executor (about 50 MB);
 #: more are joined by a shuffle.
 SENT_PLACES = 1_000_000
-#: Stands for a document itself among the hashes of its word runs.
-DOCUMENT = 0
+#: The numbers below this stand for documents themselves among the hashes of word
+#: runs. Documents take them in turn, so that no key of the join holds them all.
+DOCUMENT_KEYS = 4096
 
 FACTS = ("struct<n_words: bigint, n_base: bigint, first_word: bigint, last_word: bigint, "
          "base_labels: array<string>>")
@@ -90,9 +91,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, gra
 
 
 def _places(spark: SparkSession, notices: list[tuple[str, str]], gram: int) -> DataFrame:
-    """Where each run of words stands in the notices, and one row that keeps
+    """Where each run of words stands in the notices, and the rows that keep
     every document."""
-    rows = [(DOCUMENT, None, None, None, 0)]
+    rows = [(key, None, None, None, 0) for key in range(DOCUMENT_KEYS)]
     for number, (label, text) in enumerate(notices):
         hashes = [int(x) for part in shingle_hashes(word_blocks(text.encode().translate(PLAIN)), gram)
                   for x in part.view(np.int64)]
@@ -131,7 +132,7 @@ def _gram_batches(batches: Iterator[pa.RecordBatch], gram: int, id_col: str,
             at = [place for place, _ in places]
             facts = (counts[0], len(at), min(at, default=None), max(at, default=None),
                      sorted({label for _, label in places}))
-            rows.append((row, number, facts, 0, np.array([DOCUMENT], np.int64)))
+            rows.append((row, number, facts, 0, np.array([row % DOCUMENT_KEYS], np.int64)))
     if rows:
         yield flush()
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..tables import read_table
 from .components import components
@@ -18,7 +19,8 @@ BITS = 64
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of few changed bits.
 
     Returns one row per input row: the id (a long), ``fingerprint`` (a signed
@@ -29,14 +31,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
 
     A null text counts as empty. Texts without words have fingerprint zero,
     which links like any other. Repeated rows stay repeated. Rows without an
-    id get the component of rows with the same fingerprint, or null. Other
-    columns are ignored.
+    id get the component of rows with the same fingerprint, or null. The columns
+    ``keep`` follow; others are ignored.
 
     Equal fingerprints are merged first, so copies cost one aggregation.
     The others are compared only where a covering mask puts two of them into
     one bucket (see ``links``).
     """
-    prints = settled(fingerprints(docs, shingle, id_col, text_col))
+    prints = settled(fingerprints(docs, shingle, id_col, text_col, keep))
     distinct = settled(prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")).select(
         "fingerprint", F.when(F.col("id").isNotNull(), F.struct("id", "fingerprint")).alias("first_id")))
     roots = components(links(distinct.where("first_id is not null"), radius))
@@ -44,22 +46,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
         "fingerprint", F.coalesce("root", "first_id").alias("first"))
     return prints.join(groups, "fingerprint").select(
         id_col, "fingerprint", F.col("first.id").alias("component_id"),
-        F.col("first.fingerprint").alias("component_print"))
+        F.col("first.fingerprint").alias("component_print"), *keep)
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """The id and SimHash fingerprint of every row."""
+                 text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The id and SimHash fingerprint of every row, and its columns ``keep``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [simhash(text.as_py() or b"", shingle) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))],
-                [id_col, "fingerprint"])
+                [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64)), *batch.columns[2:]],
+                names)
 
     rows = docs.select(F.col(id_col).cast("long").alias(id_col),
-                       F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"`{id_col}` long, fingerprint long")
+                       F.col(text_col).cast("binary").alias("text"), *keep)
+    names = [id_col, "fingerprint", *keep]
+    kinds = StructType([StructField(id_col, LongType()), StructField("fingerprint", LongType()), *rows.schema[2:]])
+    return rows.mapInArrow(run, kinds)
 
 
 def simhash(data: bytes, shingle: int) -> int:

@@ -48,6 +48,17 @@ def test_copies_of_a_short_notice_in_a_row(spark):
         n: [(5 * i, 5 * i + 5, 1.0) for i in range(n)] for n, _ in rows}
 
 
+def test_many_notices_are_joined_by_a_shuffle(spark, small_dir, monkeypatch):
+    """The same rows whether the notices' places are sent to all tasks or not,
+    and without a key that all documents share."""
+    rows = lambda: sorted(map(str, licenses.license_scan_job(spark, small_dir).collect()))
+    sent = rows()
+    monkeypatch.setattr(licenses, "SENT_PLACES", 0)
+    assert rows() == sent
+    places = licenses._places(spark, NOTICES, licenses.GRAM)
+    assert places.where("notice is null").distinct().count() == licenses.DOCUMENT_KEYS
+
+
 def test_odd_rows(docs, no_docs, texts):
     rows = licenses.find_licenses(docs).collect()
     assert sorted(r.facts.n_words for r in rows) == sorted(brute(t)[0] for _, t in texts)
