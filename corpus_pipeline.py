@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coinlens.llm import decontaminate, packing, quality, secrets, simhash
 from coinlens.llm.tokens import tokenizer_file
-from coinlens.llm.workspace import new_folder, settled
+from coinlens.llm.workspace import new_folder
 from coinlens.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -32,17 +32,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     Documents without an id stay, but of those that repeat a text one stays.
     Different texts under one id are different documents.
     """
-    found = settled(simhash.near_duplicates(docs, shingle=3, radius=2))
-    copies = found.where("doc_id <> component_id or fingerprint <> component_print").select(
-        "doc_id", "fingerprint").distinct()
-    docs = docs.select(*COLUMNS)
-    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
-    rows = docs.withColumn("text_hash", F.xxhash64("text"))
-    prints = simhash.fingerprints(rows, 3, "text_hash").distinct()
-    kept = rows.join(prints, "text_hash").join(copies, ["doc_id", "fingerprint"], "left_anti")
-    same = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.col("fingerprint"))
-    return kept.withColumn("same", same).dropDuplicates(["doc_id", "same"]).select(*COLUMNS)
+    number, text_hash = F.coalesce("doc_id", F.lit(0)), F.xxhash64(F.col("doc_id").isNull(), "text")
+    rows = docs.select(*COLUMNS, number.alias("number"), text_hash.alias("text_hash"))
+    found = simhash.near_duplicates(rows, shingle=3, radius=2, keep=("number", "text_hash"))
+    alike = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.col("fingerprint"))
+    first = "doc_id is null or (doc_id = component_id and fingerprint = component_print)"
+    kept = found.where(first).groupBy("number", F.col("doc_id").isNull(), alike).agg(
+        F.min("text_hash").alias("text_hash")).select("number", "text_hash")
+    return rows.join(kept, ["number", "text_hash"], "left_semi").dropDuplicates(
+        ["number", "text_hash"]).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
