@@ -5,7 +5,7 @@
     python -m coinlens cap_trends /data/coins --start 2017-01-01 --end 2018-12-31 --n 10
 
 Job names are the functions ``<name>_job`` of ``coinlens.jobs``. Report
-parameters (--start, --end, --n, --budget, --year, --day, --points) replace the
+parameters (--start, --end, --n, --budget, --year, --day, --points, --exclude) replace the
 defaults of the reports over coin_listing and price_history. A report that is
 stored as a collection is stored with these values, in the folder --store if
 given.
@@ -24,7 +24,7 @@ from .sources.store import ResultStore
 
 _MODULES = (batch, ingest, live, snapshots)
 _REPORT_MODULES = (market, history)
-_PARAMETERS = ("start", "end", "n", "budget", "year", "day", "points")
+_PARAMETERS = ("start", "end", "n", "budget", "year", "day", "points", "exclude")
 
 
 def job_names() -> list[str]:
@@ -65,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.add_argument(f"--{name}", help="a date, YYYY-MM-DD")
     for name in ("n", "budget", "year", "points"):
         parser.add_argument(f"--{name}", type=int)
+    parser.add_argument("--exclude", action="append", metavar="FRAGMENT",
+                        help="leave out coins whose name holds this; may be repeated")
     parser.add_argument("--store", help="folder of the collections that the job replaces")
     args = parser.parse_args(argv)
     params = {k: getattr(args, k) for k in _PARAMETERS if getattr(args, k) is not None}

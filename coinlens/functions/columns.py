@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Name fragment that makes a coin ineligible for the market reports,
+# Name fragments that make a coin ineligible for the market reports by default,
 # matched case-insensitively anywhere in the name.
-EXCLUDED_FRAGMENT = "innovative"
+EXCLUDED_FRAGMENTS = ("innovative",)
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -72,18 +74,22 @@ def fold_case(text: Column | str) -> Column:
     return F.lower(_col(text))
 
 
-def eligible_name(name: Column | str = "name") -> Column:
+def _holds_any(name: Column, fragments: Iterable[str]) -> Column:
+    return reduce(Column.__or__, (F.lower(name).contains(part.lower()) for part in fragments), F.lit(False))
+
+
+def eligible_name(name: Column | str = "name", exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> Column:
     """True for names the market reports keep: not NULL and free of the
-    excluded fragment in any case."""
+    excluded fragments in any case."""
     name = _col(name)
-    return name.isNotNull() & ~F.lower(name).contains(EXCLUDED_FRAGMENT)
+    return name.isNotNull() & ~_holds_any(name, exclude)
 
 
 def exclusion_reason(name: Column | str = "name") -> Column:
     """Why the report eligibility rule drops a name, NULL if it keeps it."""
     name = _col(name)
     return (F.when(name.isNull(), F.lit("null_name"))
-            .when(F.lower(name).contains(EXCLUDED_FRAGMENT), F.lit("excluded_fragment")))
+            .when(_holds_any(name, EXCLUDED_FRAGMENTS), F.lit("excluded_fragment")))
 
 
 def parse_event_time(text: Column | str) -> Column:

@@ -4,11 +4,12 @@ the Parquet scan (date ranges) or onto the small side of a join (names)."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import eligible_name
+from ..functions.columns import EXCLUDED_FRAGMENTS, eligible_name
 
 
 def as_date(value: dt.date | str) -> dt.date:
@@ -33,9 +34,10 @@ def filter_on_date(df: DataFrame, day, column: str = "date") -> DataFrame:
     return df.where(F.col(column) == F.lit(as_date(day)))
 
 
-def filter_name_exclusion(df: DataFrame, column: str = "name") -> DataFrame:
-    """Drop NULL names and names containing the excluded fragment in any case."""
-    return df.where(eligible_name(column))
+def filter_name_exclusion(df: DataFrame, column: str = "name",
+                          exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
+    """Drop NULL names and names containing an excluded fragment in any case."""
+    return df.where(eligible_name(column, exclude))
 
 
 def label_top_or_others(flag: Column, name: Column, other: str = "Others") -> Column:

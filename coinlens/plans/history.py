@@ -4,11 +4,12 @@ history and coin inputs."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import (deviation_pct, eligible_name, exclusion_reason, round_half_up,
+from ..functions.columns import (EXCLUDED_FRAGMENTS, deviation_pct, eligible_name, exclusion_reason, round_half_up,
                                  stamp_run_time, zero_if_null)
 from ..operators.filters import filter_year, project_columns
 from ..operators.joins import join_history_coins
@@ -41,8 +42,9 @@ def mean_prices(history: DataFrame, coins: DataFrame, at: dt.datetime | None = N
     return stamp_run_time(means, at)
 
 
-def eligible_volume_rows(history: DataFrame, coins: DataFrame) -> DataFrame:
-    eligible = coins.select(F.col("id").alias("coin_id"), "name").where(eligible_name("name"))
+def eligible_volume_rows(history: DataFrame, coins: DataFrame,
+                         exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
+    eligible = coins.select(F.col("id").alias("coin_id"), "name").where(eligible_name("name", exclude))
     return (history.select("coin_id", "date", "volume_24h").join(eligible, "coin_id", "inner")
             .select("date", zero_if_null("volume_24h").alias("volume")))
 
@@ -52,11 +54,12 @@ def daily_volume(history: DataFrame, coins: DataFrame) -> DataFrame:
     return eligible_volume_rows(history, coins).groupBy("date").agg(F.sum("volume").alias("volume"))
 
 
-def volume_by_month(history: DataFrame, coins: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def volume_by_month(history: DataFrame, coins: DataFrame, year: int = DEFAULT_YEAR,
+                    exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
     """Monthly volume of one year (rounded to 2 places) beside the mean of the
     rounded months that have data. The year is a pushed-down date range; the
     whole-frame window runs over at most 12 rows."""
-    rows = eligible_volume_rows(filter_year(history, year), coins)
+    rows = eligible_volume_rows(filter_year(history, year), coins, exclude)
     months = rows.groupBy(F.month("date").alias("month")).agg(
         round_half_up(F.sum("volume"), 2).alias("monthly_volume"))
     return months.withColumn(

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (eligible_name, market_cap, series_stride, share_pct,
+from ..functions.columns import (EXCLUDED_FRAGMENTS, eligible_name, market_cap, series_stride, share_pct,
                                  shared_stride, zero_if_null)
 from ..operators.filters import as_date, filter_date_range, filter_on_date, label_top_or_others
 from ..operators.joins import join_top_flag, join_top_members
@@ -36,20 +38,20 @@ def span_days(start, end) -> int:
 
 
 def market_cap_base(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
-                    end=DEFAULT_END) -> DataFrame:
+                    end=DEFAULT_END, exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
     """Eligible daily market-cap rows: history joined to coins, inside
-    [start, end], without NULL or excluded names. mc = price x supply, NULL if
+    [start, end], without NULL names and names that hold a fragment of ``exclude``. mc = price x supply, NULL if
     either is NULL. Repeated rows stay."""
     rows = filter_date_range(history.select("coin_id", "date", "price", "circulating_supply"),
                              start, end)
-    eligible = coins.select(F.col("id").alias("coin_id"), "name").where(eligible_name("name"))
+    eligible = coins.select(F.col("id").alias("coin_id"), "name").where(eligible_name("name", exclude))
     return (rows.join(eligible, "coin_id", "inner")
             .select("coin_id", "name", "date",
                     market_cap("price", "circulating_supply").alias("mc")))
 
 
-def zero_filled_base(history, coins, start, end) -> DataFrame:
-    return market_cap_base(history, coins, start, end).withColumn("mc", zero_if_null("mc"))
+def zero_filled_base(history, coins, start, end, exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
+    return market_cap_base(history, coins, start, end, exclude).withColumn("mc", zero_if_null("mc"))
 
 
 def total_cap_per_coin(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
@@ -115,14 +117,15 @@ def daily_market_rank(history: DataFrame, coins: DataFrame, start=DEFAULT_START,
 
 
 def cap_trends(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
-               n: int = DEFAULT_TOP_N, budget: int = DEFAULT_BUDGET) -> DataFrame:
+               n: int = DEFAULT_TOP_N, budget: int = DEFAULT_BUDGET,
+               exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
     """Chart-sized cap series of the N coins with the largest summed cap.
 
     Coins sharing a name form one series ordered by (date, coin_id, mc with
     NULL first). A series of c rows keeps every k-th row with
     target = round(B / N * c / span) and k = max(round(c / target), 1)."""
     n = validate_count(n, 1)
-    base = market_cap_base(history, coins, start, end)
+    base = market_cap_base(history, coins, start, end, exclude)
     top = top_by_total(base.groupBy("coin_id", "name").agg(F.sum("mc").alias("mc_summed")),
                        n, position=None)
     members = join_top_members(base, top)
@@ -134,7 +137,8 @@ def cap_trends(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DE
 
 
 def market_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
-                 n: int = DEFAULT_TOP_N, budget: int = DEFAULT_BUDGET) -> DataFrame:
+                 n: int = DEFAULT_TOP_N, budget: int = DEFAULT_BUDGET,
+                 exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
     """Daily share of the top N coins and of ``Others``, zero-filled over every
     (date, label) and downsampled to a shared set of dates.
 
@@ -142,7 +146,7 @@ def market_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=
     everything after works on one row per day, which holds the day's labels.
     A kept day is expanded to all labels, so there is no cross join."""
     n = validate_count(n, 0)
-    base = zero_filled_base(history, coins, start, end)
+    base = zero_filled_base(history, coins, start, end, exclude)
     # One aggregate per (date, coin) feeds both the top-N totals and the
     # labelled daily sums; the two branches reuse its exchange, so the
     # history is read once.
@@ -172,14 +176,15 @@ def market_share(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=
 
 
 def rank_race(history: DataFrame, coins: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
-              n: int = DEFAULT_TOP_N, budget: int = DEFAULT_BUDGET) -> DataFrame:
+              n: int = DEFAULT_TOP_N, budget: int = DEFAULT_BUDGET,
+              exclude: Iterable[str] = EXCLUDED_FRAGMENTS) -> DataFrame:
     """Daily ranks within the cohort of the N largest coins on the start day.
 
     The cohort never changes; a member without a row on a date is absent.
     Dates are sampled with k = max(trunc(D / (B / N)), 1) over the cohort's
     D distinct dates."""
     n = validate_count(n, 1)
-    base = zero_filled_base(history, coins, start, end)
+    base = zero_filled_base(history, coins, start, end, exclude)
     cohort = top_on_date(filter_on_date(base, start), n, position=None)
     members = join_top_members(base, cohort)
     copies = members.groupBy("date", "name", "mc").agg(F.count(F.lit(1)).cast("int").alias("copies"))

@@ -78,3 +78,19 @@ def test_baseline_in_force(spark, data_root, folder):
             expected.append((feed, coin, seen_at, price, runs[at - 1], means[runs[at - 1], coin]))
     found = batch.prices_vs_baseline_in_force_job(spark, path).drop("deviation_pct").collect()
     assert expected and sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_excluded_name_fragments_are_an_argument(spark, small_dir):
+    from coinlens import tables
+    from coinlens.operators.filters import filter_name_exclusion
+    from coinlens.plans import market
+    names = spark.createDataFrame([("Innovative A",), ("B cash",), (None,), ("C",)], "name string")
+    left = lambda **options: [r.name for r in filter_name_exclusion(names, **options).collect()]
+    assert left() == ["B cash", "C"]
+    assert left(exclude=["CASH", "innovative"]) == ["C"]
+    assert left(exclude=[]) == ["Innovative A", "B cash", "C"]
+    history, coins = tables.history(spark, small_dir), tables.coins(spark, small_dir)
+    top = {r.name for r in market.cap_trends(history, coins).select("name").distinct().collect()}
+    gone = sorted(top)[0]
+    others = {r.name for r in market.cap_trends(history, coins, exclude=[gone]).select("name").distinct().collect()}
+    assert gone not in others and len(others) == len(top)
