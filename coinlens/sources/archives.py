@@ -1,8 +1,9 @@
 """Landing zip archives of raw CSV files.
 
-Archives arrive as rows of a binary-file scan (path, content). Each archive
-is unpacked inside an executor task; its ``coins.csv`` and ``historical.csv``
-members are parsed there with the standard CSV rules (double-quote quoting,
+Archives arrive as rows of a binary-file scan (path, content). Their
+``coins.csv`` and ``historical.csv`` members are cut out, still compressed, and
+dealt out to tasks, so that one archive with many members is unpacked by several.
+Members are parsed there with the standard CSV rules (double-quote quoting,
 doubled quotes, quoted commas and line breaks, LF or CRLF record ends) and
 emitted as header-keyed text records. Junk members (``__MACOSX/`` folders and
 anything else) are skipped, and an archive that is not a valid zip lands
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import struct
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -22,7 +24,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, LongType, MapType, StringType,
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, LongType, MapType, StringType,
                                StructField, StructType)
 
 # Member file names that land, and the raw table each lands in.
@@ -48,6 +51,17 @@ UNPACKED = StructType([
     StructField("fields", MapType(StringType(), StringType())),
 ])
 
+# What a zip directory says of a member, by the names of Python's ``ZipInfo``.
+DIRECTORY_FACTS = ("flag_bits", "compress_type", "CRC", "compress_size", "file_size")
+# A member cut out of its archive.
+CUT = StructType([
+    StructField("path", StringType()), StructField("name", StringType()),
+    *(StructField(fact, LongType()) for fact in DIRECTORY_FACTS), StructField("data", BinaryType())])
+# Bytes of the header before a member, without the names at its end.
+LOCAL_HEADER = 30
+# A zip directory without entries, which makes a member alone a readable archive.
+EMPTY_ARCHIVE = b"PK\5\6" + bytes(18)
+
 
 def member_kind(name: str) -> str | None:
     """The raw table a zip member lands in, or None to skip it."""
@@ -125,31 +139,51 @@ def _member_batches(path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo,
     yield _batch(about, header, [], count)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members that land, as they lie in the archives, with what the
+    archive's directory says of them."""
     for batch in batches:
         for path, content in zip(*batch.columns):
+            content = content.as_py() or b""
             try:
-                archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
-                members = archive.infolist()
+                members = zipfile.ZipFile(io.BytesIO(content)).infolist()
             except (zipfile.BadZipFile, OSError, ValueError):
                 continue
             for info in members:
-                kind = member_kind(info.filename)
-                if kind is None or info.is_dir():
-                    continue
-                try:
-                    yield from _member_batches(path.as_py(), archive, info, kind)
-                except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, EOFError, csv.Error):
+                start = info.header_offset
+                if member_kind(info.filename) is None or not 0 <= start <= len(content) - LOCAL_HEADER:
                     continue
+                names = sum(struct.unpack_from("<HH", content, start + LOCAL_HEADER - 4))
+                data = content[start:start + LOCAL_HEADER + names + info.compress_size]
+                facts = (path.as_py(), info.orig_filename, *(getattr(info, fact) for fact in DIRECTORY_FACTS), data)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([value], kind) for value, kind in zip(facts, to_arrow_schema(CUT).types)], CUT.names)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            path, name, *facts, data = (value.as_py() for value in row)
+            info = zipfile.ZipInfo(name)
+            info.header_offset = 0
+            for fact, value in zip(DIRECTORY_FACTS, facts):
+                setattr(info, fact, value)
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(data + EMPTY_ARCHIVE))
+                yield from _member_batches(path, archive, info, member_kind(info.filename))
+            except (zipfile.BadZipFile, OSError, ValueError, RuntimeError, EOFError, csv.Error):
+                continue
 
 
 def unpack_archives(archives: DataFrame, tasks: int | None = None) -> DataFrame:
     """One summary row per landed member (header, bytes, record count) and
-    one row per CSV record. Archives are dealt out in turn to ``tasks``
-    partitions (default: one per archive) so that they unpack in parallel."""
+    one row per CSV record. Members are dealt out in turn to ``tasks``
+    partitions so that they unpack in parallel. By default there are as many as
+    archives, or as cores if that is more."""
     if tasks is None:
-        tasks = max(archives.count(), 1)
-    return archives.select("path", "content").repartition(tasks).mapInArrow(_unpack, UNPACKED)
+        tasks = max(archives.count(), archives.sparkSession.sparkContext.defaultParallelism)
+    members = archives.select("path", "content").mapInArrow(_cut, CUT)
+    return members.repartition(tasks).mapInArrow(_unpack, UNPACKED)
 
 
 def land_archives(spark: SparkSession, archives: DataFrame, raw_zone: str) -> DataFrame:

@@ -188,6 +188,23 @@ def test_land_archives_skips_junk_and_invalid_archives(spark, tmp_path):
     assert [(r.id, r.name) for r in again] == [("3", "B")]
 
 
+def test_members_of_one_archive_are_dealt_out(spark):
+    """Made-up archive with several compressed, stored and damaged members after
+    other bytes: several tasks unpack it, and the damaged member lands nothing."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for i in range(12):
+            archive.writestr(f"päck{i}/coins.csv", f"id,name\n{i},coin{i}\n",
+                             zipfile.ZIP_DEFLATED if i % 2 else zipfile.ZIP_STORED)
+    content = b"before" + buffer.getvalue().replace(b"4,coin4", b"4,c0in4", 1)
+    archives = spark.createDataFrame([("a.zip", bytearray(content))], "path string, content binary")
+    rows = arch.unpack_archives(archives, 4).where("is_record").selectExpr(
+        "member", "fields['name'] as name", "spark_partition_id() as task").collect()
+    assert sorted((r.member, r.name) for r in rows) == sorted(
+        (f"päck{i}/coins.csv", f"coin{i}") for i in range(12) if i != 4)
+    assert len({r.task for r in rows}) == 4
+
+
 def test_write_jobs_replace_their_previous_output(spark, small_dir):
     h, c = tables.history(spark, small_dir), tables.coins(spark, small_dir)
     expected = hist.named_history(h, c).count()
