@@ -16,11 +16,13 @@ from ..config import run_folder
 from ..plans import history as hist
 from ..plans import increments, market_index, series
 from ..plans import market
-from ..plans import moves
+from ..plans import moves, trends
 from ..plans.bridge import baseline_freshness, prices_vs_baseline_in_force
 from ..plans.refresh import publish_reports_for_range, refresh_reports
 from ..sources.store import ResultStore
-from .common import publish, store_for
+from ..sources.buckets import write_buckets
+from ..sources.versions import new_version
+from .common import output_folder, publish, store_for
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -254,3 +256,13 @@ def refresh_changed_days_job(spark: SparkSession, tables_dir: str, cut: dt.datet
     for delivery in _deliveries(history, cut):
         changes = increments.refresh_changed_days(delivery, coins, f"{run}/latest", ResultStore(f"{run}/store"))
     return changes
+
+
+def trend_crossings_job(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """When coins' 50-day mean prices cross their 200-day means, from a daily price
+    table stored in buckets by coin (default: as many as shuffle partitions)."""
+    path = new_version(output_folder(spark, tables_dir, "daily-prices"))
+    prices = write_buckets(trends.daily_prices(*_full_inputs(spark, tables_dir)),
+                           path.rsplit("/", 1)[1].replace("-", "_"), path, "id",
+                           buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return trends.trend_crossings(prices)
