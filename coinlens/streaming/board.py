@@ -1,9 +1,9 @@
 """The live market board: one current row per coin, kept by a stream.
 
-Each micro-batch adds its ticks to those that still matter (the state) and
-replaces the stored board. Both are written under the batch's number, and a
-batch starts from the state of the one before, so a batch that is repeated
-after a failure gives the same board.
+What a coin's row needs of earlier ticks is kept in Spark's state store (see
+``coin_state``). Each micro-batch puts the rows of its coins in the place of those
+of the batch before, and replaces the stored board. Both are written under the
+batch's number, so a batch that is repeated after a failure gives the same board.
 """
 
 from __future__ import annotations
@@ -16,54 +16,27 @@ from ..functions.columns import deviation_pct, market_cap
 from ..functions.ticks import decode_ticks
 from ..operators.series import rank_by_value_counts
 from ..sources.store import ResultStore, collection_overwrite
-from .states import OwnFolders
+from .coin_state import latest_of_coins
+from .states import OwnFolders, managed_state
 
 BOARD_FIELDS = ("timestamp", "id", "name", "current_price", "circulating_supply")
 LIVE_MARKET_BOARD = "live_market_board"
 
 
 def priced_ticks(messages: DataFrame) -> DataFrame:
-    """Decoded ticks with an id, an event time and a price, and their ``place``
-    in the order of event time, offset and partition."""
+    """Decoded ticks with an id, an event time and a price."""
     ticks = decode_ticks(messages, fields=BOARD_FIELDS)
     return ticks.where("id is not null and event_time is not null and current_price is not null").select(
-        "id", F.struct("event_time", "offset", "partition").alias("place"), "name", "current_price",
-        "circulating_supply")
+        "id", F.unix_micros("event_time").alias("time"), "offset", "partition", "name",
+        F.col("current_price").alias("price"), F.col("circulating_supply").alias("supply"))
 
 
-def needed_ticks(ticks: DataFrame, span: str = "1 hour") -> DataFrame:
-    """The ticks that the board may still need, with what they are needed for.
-
-    Per coin these are its last tick (``last``), its last one with a supply
-    (``supply``), its last one at least ``span`` before the last tick
-    (``earlier``), and all newer ones, which become the earlier one as time goes
-    on. Everything is found by aggregates and joins on the id, so a coin with
-    very many ticks is spread over tasks."""
-    ends = ticks.groupBy("id").agg(
-        F.max("place").alias("_last"),
-        F.max(F.when(F.col("circulating_supply").isNotNull(), F.col("place"))).alias("_supply"))
-    known = ticks.select("id", "place", "name", "current_price", "circulating_supply").join(ends, "id")
-    old = F.col("place.event_time") <= F.col("_last.event_time") - F.expr(f"interval {span}")
-    earlier = known.where(old).groupBy("id").agg(F.max("place").alias("_earlier"))
-    same = lambda place: F.coalesce(F.col("place") == F.col(place), F.lit(False))
-    marked = known.join(earlier, "id", "left").select(
-        *ticks.columns[:5], same("_last").alias("last"), same("_supply").alias("supply"),
-        same("_earlier").alias("earlier"), old.alias("_old"))
-    return marked.where(~F.col("_old") | F.col("last") | F.col("supply") | F.col("earlier")).drop("_old")
-
-
-def market_board(needed: DataFrame) -> DataFrame:
-    """One row per coin from its needed ticks: the last price, its market cap
-    with the last known supply, its rank by market cap, and the change since the
-    earlier tick."""
-    only = lambda flag, column: F.max(F.when(F.col(flag), F.col(column)))
-    coins = needed.where("last or supply or earlier").groupBy("id").agg(
-        F.max(F.when(F.col("last"), F.struct("place", "name", "current_price"))).alias("tick"),
-        only("supply", "circulating_supply").alias("supply"), only("earlier", "current_price").alias("before"))
-    price = F.col("tick.current_price")
-    board = coins.select("id", "tick.name", F.col("tick.place.event_time").alias("event_time"), price,
-                         market_cap(price, "supply").alias("market_cap"),
-                         deviation_pct(price, "before").alias("change_1h_pct"))
+def market_board(coins: DataFrame) -> DataFrame:
+    """The board from one row per coin: the last price, its market cap with the
+    last known supply, its rank by market cap, and the change within the hour."""
+    board = coins.select("id", "name", F.timestamp_micros("time").alias("event_time"),
+                         F.col("price").alias("current_price"), market_cap("price", "supply").alias("market_cap"),
+                         deviation_pct("price", "before").alias("change_1h_pct"))
     # Coins without a market cap are ranked apart, and that rank is not shown.
     ranked = rank_by_value_counts(board.withColumn("unknown", F.col("market_cap").isNull()), "unknown", "market_cap")
     return ranked.select("id", "name", "event_time", "current_price", "market_cap",
@@ -75,21 +48,26 @@ def start_market_board(messages: DataFrame, store: ResultStore, state: str, chec
                        keep_boards: int = 10) -> StreamingQuery:
     """Keep ``collection`` up to date with a message stream.
 
-    ``state`` is a folder that belongs to ``checkpoint``: resume with both. Of what
-    the query writes, the last two states and the last ``keep_boards`` versions of
-    the board stay; a reader has that many batches to finish."""
+    ``state`` is a folder for the coins' rows that belongs to ``checkpoint``: resume
+    with both. Of what the query writes, the rows of the last two batches and the last
+    ``keep_boards`` versions of the board stay; a reader has that many batches to finish."""
     folder = lambda number: f"{state.rstrip('/')}/batch-{number}"
     states, boards = (OwnFolders(messages.sparkSession, keep) for keep in (2, keep_boards))
 
     def process(batch: DataFrame, number: int) -> None:
-        spark, ticks = batch.sparkSession, priced_ticks(batch)
+        coins = batch.withColumn("batch", F.lit(number))
         if number:
-            ticks = spark.read.parquet(folder(number - 1)).select(*ticks.columns).unionByName(ticks)
-        needed_ticks(ticks).write.mode("overwrite").parquet(folder(number))
-        board = collection_overwrite(market_board(spark.read.parquet(folder(number))), store, collection)
+            coins = batch.sparkSession.read.parquet(folder(number - 1)).unionByName(coins)
+        # The union is read once, since a batch must not update its state twice.
+        newest = coins.groupBy("id").agg(F.max_by(F.struct(*coins.columns[1:]), "batch").alias("coin"))
+        newest.select("id", "coin.*").write.mode("overwrite").parquet(folder(number))
+        board = market_board(batch.sparkSession.read.parquet(folder(number)))
         states.add(folder(number))
-        if board:
-            boards.add(board)
-
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+        path = collection_overwrite(board, store, collection)
+        if path:
+            boards.add(path)
+
+    coins = latest_of_coins(priced_ticks(messages))
+    writer = coins.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    with managed_state(messages.sparkSession):
+        return (writer.trigger(**trigger) if trigger else writer).start()

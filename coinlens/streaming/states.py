@@ -1,9 +1,34 @@
-"""Folders that a running query writes for itself, one after another."""
+"""Where running queries keep what they remember."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+#: State with several values a key needs the RocksDB store. A batch then saves what
+#: it changed, not the whole state.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def managed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside use ``STATE_STORE``; the session's own settings are
+    put back afterwards, as a query keeps those that it started with."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 class OwnFolders:
     """Removes folders that this object was told of, but for the last ones.
