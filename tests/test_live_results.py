@@ -2,6 +2,8 @@
 and in several runs on one checkpoint."""
 
 import datetime as dt
+import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -14,7 +16,7 @@ from coinlens.sources.store import ResultStore, collection_scan
 from coinlens.sources.topic import file_topic_source
 from coinlens.streaming.alerts import start_swing_alerts, swing_alerts
 from coinlens.streaming.corrections import corrected_swings, start_corrected_swings
-from coinlens.streaming.losses import start_undelivered_ticks
+from coinlens.streaming.losses import start_undelivered_ticks, undelivered_ticks
 from coinlens.streaming.runner import AVAILABLE_NOW, stage_messages, wait
 
 MINUTE = dt.timedelta(minutes=1)
@@ -145,3 +147,19 @@ def test_a_lost_tick_is_listed_once_over_runs(spark, data_root, tmp_path):
     found = collection_scan(spark, store, "undelivered_ticks", schemas.UNDELIVERED_TICKS)
     whole = live.undelivered_ticks_job(spark, path)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_messages_meet_only_the_polls_around_them(spark):
+    # Polls and messages of one coin, made up for the test: each message comes so
+    # many seconds after its poll, some of them across a full ten minutes.
+    start, second = dt.datetime(2026, 1, 1), dt.timedelta(seconds=1)
+    after = {0: 0, 570: 40, 1170: 60, 1799: 59, 2400: -1, 3000: 59.999999, 86399: 1, -1: 1, -600: None}
+    polls = [(start + at * second, 200, json.dumps([{"id": "made-up"}])) for at in after]
+    times = [start + (at + late) * second for at, late in after.items() if late is not None]
+    messages = [(json.dumps({"id": "made-up", "timestamp": f"{time.isoformat()}+00:00"}).encode(), time) for time in times]
+    lost = undelivered_ticks(spark.createDataFrame(polls, schemas.SNAPSHOTS),
+                             spark.createDataFrame(messages, "value binary, timestamp timestamp"))
+    assert sorted(row.fetched_at for row in lost.collect()) == [start + at * second for at in (-600, 1170, 2400)]
+    plan = lost._jdf.queryExecution().executedPlan().toString()
+    keys = re.search(r"Join \[(.*?)\], \[(.*?)\], LeftOuter", plan)
+    assert [len(side.split(", ")) for side in keys.groups()] == [2, 2], "joined by coin alone"
